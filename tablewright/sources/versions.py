@@ -1,0 +1,79 @@
+"""Tables replaced atomically by writing whole new versions.
+
+A plain Parquet folder cannot be rewritten in place while readers use it,
+and a job that dies half way leaves stray files.  A versioned table keeps
+each version in its own folder (``v=0000000001``) and a small commit log
+(``_commits``) appended only after a version is fully written.  Readers take
+the highest committed version, so they never see a half-written one, and a
+rerun of the same version number simply rewrites that folder.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    """A table at ``root`` made of committed version folders."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/v={version:010d}"
+
+    def commits(self) -> DataFrame | None:
+        """The commit log, or None when nothing was committed yet."""
+        try:
+            return self.spark.read.parquet(self._commits_path)
+        except AnalysisException:
+            return None
+
+    def latest_version(self) -> int | None:
+        log = self.commits()
+        if log is None:
+            return None
+        row = log.agg(F.max("version").alias("v")).first()
+        return None if row is None or row.v is None else int(row.v)
+
+    def latest_meta(self) -> dict[str, Any]:
+        """Metadata stored with the latest commit (empty when none)."""
+        log = self.commits()
+        if log is None:
+            return {}
+        row = log.orderBy(F.col("version").desc()).select("meta").first()
+        return json.loads(row.meta) if row and row.meta else {}
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """Rows of ``version`` (default: the latest committed), or None."""
+        if version is None:
+            version = self.latest_version()
+        if version is None:
+            return None
+        return self.spark.read.parquet(self._version_path(version))
+
+    def commit(
+        self, df: DataFrame, version: int | None = None, meta: Mapping[str, Any] | None = None
+    ) -> int:
+        """Write ``df`` as a new version, then record it in the commit log."""
+        if version is None:
+            latest = self.latest_version()
+            version = 0 if latest is None else latest + 1
+        df.write.mode("overwrite").parquet(self._version_path(version))
+        entry = self.spark.createDataFrame(
+            [(version, json.dumps(dict(meta or {}), sort_keys=True, default=str))],
+            "version long, meta string",
+        ).withColumn("committed_at", F.current_timestamp())
+        entry.coalesce(1).write.mode("append").parquet(self._commits_path)
+        return version
