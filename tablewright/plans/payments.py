@@ -630,3 +630,77 @@ def stratified_payment_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return sample.select(
         "payment_id", "account_id", "amount", "currency", "method", "status", "created_at"
     )
+
+
+# ------------------------------------------------------------------ profile
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: rows, NULLs, distinct non-NULL values, min and max as text.
+
+    All statistics come from one aggregation; Spark plans the distinct
+    counts of all columns together (one expansion, partial aggregation
+    before the shuffle).  Lists are compared whole for distinctness and get
+    no minimum or maximum.
+    """
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for c, t in df.dtypes:
+        aggs.append(F.count(c).alias(f"__nn_{c}"))
+        aggs.append(F.count_distinct(c).alias(f"__nd_{c}"))
+        if not t.startswith(("array", "map", "struct")):
+            aggs.append(_as_text_after(F.min(c), t).alias(f"__min_{c}"))
+            aggs.append(_as_text_after(F.max(c), t).alias(f"__max_{c}"))
+    stats = df.agg(*aggs)
+    rows = []
+    for c, t in df.dtypes:
+        nested = t.startswith(("array", "map", "struct"))
+        rows.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col("__rows").alias("n_rows"),
+                (F.col("__rows") - F.col(f"__nn_{c}")).alias("n_nulls"),
+                F.col(f"__nd_{c}").cast("long").alias("n_distinct"),
+                (F.lit(None).cast("string") if nested else F.col(f"__min_{c}")).alias("min_value"),
+                (F.lit(None).cast("string") if nested else F.col(f"__max_{c}")).alias("max_value"),
+            )
+        )
+    return stats.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+
+
+def _as_text_after(value, dtype: str):
+    if dtype == "timestamp":
+        return F.date_format(F.to_utc_timestamp(value, F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    if dtype == "timestamp_ntz":
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return value.cast("string")
+
+
+def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profile of the payments table."""
+    return column_profile(read_table(spark, base_dir, "payments"))
+
+
+def _profile_sql_part(column: str, kind: str) -> str:
+    if kind == "list":
+        lo = hi = "NULL::VARCHAR"
+    elif kind == "timestamp":
+        lo = f"strftime(min({column}), '%Y-%m-%d %H:%M:%S.%f')"
+        hi = f"strftime(max({column}), '%Y-%m-%d %H:%M:%S.%f')"
+    else:
+        lo, hi = f"CAST(min({column}) AS VARCHAR)", f"CAST(max({column}) AS VARCHAR)"
+    return (
+        f"SELECT '{column}' AS column_name, count(*) AS n_rows, count(*) - count({column}) AS n_nulls, "
+        f"count(DISTINCT {column}) AS n_distinct, {lo} AS min_value, {hi} AS max_value FROM payments"
+    )
+
+
+# Column profile of payments: one SELECT per column, by column kind.
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_sql_part(c, k)
+    for c, k in [
+        ("payment_id", "value"), ("account_id", "value"), ("amount", "value"),
+        ("currency", "value"), ("method", "value"), ("status", "value"),
+        ("created_at", "timestamp"), ("updated_at", "timestamp"), ("ingested_at", "timestamp"),
+        ("card_country", "value"), ("metadata", "value"), ("tags", "list"), ("disputed", "value"),
+    ]
+)

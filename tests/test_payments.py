@@ -26,6 +26,7 @@ CASES = [
     (pay.payments_usd_asof, pay.PAYMENTS_USD_ASOF_SQL),
     (pay.monthly_revenue_by_plan, pay.MONTHLY_REVENUE_BY_PLAN_SQL),
     (pay.top_accounts_per_country, pay.TOP_ACCOUNTS_PER_COUNTRY_SQL),
+    (pay.table_profile, pay.TABLE_PROFILE_SQL),
 ]
 
 
@@ -80,3 +81,12 @@ def test_metadata_flatten_types(spark):
     assert all(getattr(got[3], c) is None for c in got[3].__fields__ if c != "payment_id")
     assert got[4].has_note is None
     assert got[5].ip_risk == 3.0
+
+
+def test_profile_ignores_session_time_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = spark_rows(pay.table_profile(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(shifted, key=repr) == sorted(spark_rows(pay.table_profile(spark, sf001)), key=repr)
