@@ -77,3 +77,24 @@ class VersionedTable:
         ).withColumn("committed_at", F.current_timestamp())
         entry.coalesce(1).write.mode("append").parquet(self._commits_path)
         return version
+
+    def commit_parts(
+        self, parts: Mapping[str, DataFrame], version: int, meta: Mapping[str, Any] | None = None
+    ) -> int:
+        """Write several tables as one version (``v=N/<part>``), then commit it."""
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{self._version_path(version)}/{name}")
+        entry = self.spark.createDataFrame(
+            [(version, json.dumps(dict(meta or {}), sort_keys=True, default=str))],
+            "version long, meta string",
+        ).withColumn("committed_at", F.current_timestamp())
+        entry.coalesce(1).write.mode("append").parquet(self._commits_path)
+        return version
+
+    def read_part(self, name: str, version: int | None = None) -> DataFrame | None:
+        """Table ``name`` of ``version`` (default: the latest committed), or None."""
+        if version is None:
+            version = self.latest_version()
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self._version_path(version)}/{name}")

@@ -1,0 +1,8 @@
+"""Structured Streaming jobs over the payment, change, statement and file streams.
+
+Each job is started with :func:`tablewright.streaming.common.run_stream`
+against a checkpoint folder; restarting with the same folder continues
+where the last run stopped.  Jobs whose result must survive replays write
+through ``foreachBatch`` into versioned tables keyed by the batch id, so a
+batch replayed after a failure is recognised and not applied twice.
+"""
