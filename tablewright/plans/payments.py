@@ -638,33 +638,31 @@ def stratified_payment_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: rows, NULLs, distinct non-NULL values, min and max as text.
 
-    All statistics come from one aggregation; Spark plans the distinct
-    counts of all columns together (one expansion, partial aggregation
-    before the shuffle).  Lists are compared whole for distinctness and get
-    no minimum or maximum.
+    Each column is profiled by its own aggregation over a scan of that column
+    alone (Parquet reads only the column), with a single distinct count, so
+    Spark needs no row expansion; the per-column results are unioned into
+    one job.  Lists are compared whole for distinctness and get no minimum
+    or maximum.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c, t in df.dtypes:
-        aggs.append(F.count(c).alias(f"__nn_{c}"))
-        aggs.append(F.count_distinct(c).alias(f"__nd_{c}"))
-        if not t.startswith(("array", "map", "struct")):
-            aggs.append(_as_text_after(F.min(c), t).alias(f"__min_{c}"))
-            aggs.append(_as_text_after(F.max(c), t).alias(f"__max_{c}"))
-    stats = df.agg(*aggs)
-    rows = []
+    parts = []
     for c, t in df.dtypes:
         nested = t.startswith(("array", "map", "struct"))
-        rows.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col("__rows").alias("n_rows"),
-                (F.col("__rows") - F.col(f"__nn_{c}")).alias("n_nulls"),
-                F.col(f"__nd_{c}").cast("long").alias("n_distinct"),
-                (F.lit(None).cast("string") if nested else F.col(f"__min_{c}")).alias("min_value"),
-                (F.lit(None).cast("string") if nested else F.col(f"__max_{c}")).alias("max_value"),
-            )
+        one = df.select(F.col(c).alias("v"))
+        lo = F.lit(None).cast("string") if nested else _as_text_after(F.min("v"), t)
+        hi = F.lit(None).cast("string") if nested else _as_text_after(F.max("v"), t)
+        parts.append(
+            one.agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                (F.count(F.lit(1)) - F.count("v")).alias("n_nulls"),
+                F.count_distinct("v").cast("long").alias("n_distinct"),
+                lo.alias("min_value"),
+                hi.alias("max_value"),
+            ).select(F.lit(c).alias("column_name"), "*")
         )
-    return stats.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _as_text_after(value, dtype: str):

@@ -130,9 +130,17 @@ def read_export(
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality of two DataFrames with the same columns."""
-    b = b.select(*a.columns)
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Multiset equality of two DataFrames with the same columns.
+
+    One aggregation: rows of ``a`` count +1 and rows of ``b`` -1 per
+    distinct row; the sets are equal when every row nets to zero.
+    """
+    cols = a.columns
+    tagged = a.select(*cols, F.lit(1).alias("__side")).unionByName(
+        b.select(*cols, F.lit(-1).alias("__side"))
+    )
+    net = tagged.groupBy(*cols).agg(F.sum("__side").alias("__net"))
+    return net.where(F.col("__net") != 0).isEmpty()
 
 
 def export_and_verify(
