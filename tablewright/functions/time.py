@@ -50,3 +50,8 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in whole microseconds."""
     return F.unix_micros(_col(end)) - F.unix_micros(_col(start))
+
+
+def utc_midnight(day: str) -> Column:
+    """The instant a UTC calendar day (``YYYY-MM-DD``) begins, as a timestamp literal."""
+    return F.lit(f"{day} 00:00:00+00:00").cast("timestamp")

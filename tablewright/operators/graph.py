@@ -17,12 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.session import scratch_root
+from tablewright.session import checkpointed
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -22,8 +22,19 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 
 def dedupe_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop exact re-deliveries: rows equal in ``keys`` are copies, keep one.
+    """Keep one row per value of ``keys`` (rows equal in ``keys`` are copies).
 
-    Plans as a hash aggregate with partial aggregation before the shuffle.
+    Plans as an aggregate on ``keys`` with partial aggregation before the
+    shuffle.
     """
     return df.dropDuplicates(list(keys))
+
+
+def drop_repeated_rows(df: DataFrame) -> DataFrame:
+    """Drop rows repeated exactly (re-deliveries that are full copies).
+
+    All columns are grouping keys of one hash aggregate with partial
+    aggregation before the shuffle; unlike keeping the first row per key,
+    no sort is needed.
+    """
+    return df.distinct()

@@ -9,7 +9,7 @@ copies of one change.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.clean import collapse_space, email_key, empty_to_null, nfc, phone_digits, utrim
@@ -190,12 +190,12 @@ def apply_account_changes_job(
     table = VersionedTable(spark, f"{table_root}/master")
     previous = table.read()
     meta = table.latest_meta()
-    mark = meta.get("ingested_through")
+    mark = meta.get("ingested_through_micros")
     if previous is None:
         previous = master_state(snapshot)
-    fresh = changes if mark is None else changes.where(F.col("ingested_at") > F.lit(mark).cast("timestamp"))
+    fresh = changes if mark is None else changes.where(F.unix_micros("ingested_at") > F.lit(mark))
     bounds = fresh.agg(
-        F.max("ingested_at").alias("through"),
+        F.max(F.unix_micros("ingested_at")).alias("through"),
         F.max(F.when(F.col("account_id").isNotNull(), F.col("change_seq"))).alias("seq"),
     ).first()
     if bounds.through is None:
@@ -209,7 +209,7 @@ def apply_account_changes_job(
     table.commit(
         merged,
         version,
-        {"ingested_through": bounds.through.isoformat(), "max_change_seq": max_seq},
+        {"ingested_through_micros": bounds.through, "max_change_seq": max_seq},
     )
     return visible_accounts(table.read(version))
 

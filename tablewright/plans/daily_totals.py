@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.clean import currency_code
 from tablewright.functions.time import utc_date
 from tablewright.plans.payments import current_states
-from tablewright.session import new_scratch_dir
+from tablewright.session import checkpointed, new_scratch_dir
 from tablewright.sources.scan import read_table
 
 TOTALS_DDL = (
@@ -86,16 +86,19 @@ class DailyTotalsTable:
             fresh = fresh.where(F.col("ingested_at") > F.lit(mark))
         if until is not None:
             fresh = fresh.where(F.col("ingested_at") <= F.lit(until))
-        touched = fresh.select(utc_date("created_at").alias("pay_date")).distinct()
-        days = [r.pay_date for r in touched.collect()]
-        if not days:
+        per_day = fresh.groupBy(utc_date("created_at").alias("pay_date")).agg(
+            F.max("ingested_at").alias("through")
+        ).collect()
+        if not per_day:
             return 0
-        through = fresh.agg(F.max("ingested_at")).first()[0]
+        days = [r.pay_date for r in per_day]
+        through = max(r.through for r in per_day)
+        touched = self.spark.createDataFrame([(d,) for d in days], "pay_date date")
         arrived = payments.where(F.col("ingested_at") <= F.lit(through))
         in_days = arrived.join(
             F.broadcast(touched), utc_date(arrived["created_at"]) == touched["pay_date"], "left_semi"
         )
-        totals = daily_totals(current_states(in_days)).checkpoint()
+        totals = checkpointed(daily_totals(current_states(in_days)))
         totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "pay_date"
         ).parquet(self.data)

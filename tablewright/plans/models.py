@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.clean import currency_code
 from tablewright.functions.sqltext import sql_fingerprint
-from tablewright.functions.time import seconds_between, utc_date
+from tablewright.functions.time import seconds_between, utc_date, utc_midnight
 from tablewright.plans.payments import current_states, flatten_payment_metadata
 from tablewright.plans.statements import statements_once
-from tablewright.session import new_scratch_dir
+from tablewright.session import checkpointed, new_scratch_dir
 from tablewright.sources.scan import read_table
 
 
@@ -103,7 +103,7 @@ def dispute_pipeline() -> Pipeline:
 
 def train_dispute_model(features: DataFrame, cutoff: str = DISPUTE_CUTOFF) -> PipelineModel:
     """Fit the dispute pipeline on payments created before ``cutoff``."""
-    train = features.where(F.col("created_at") < F.lit(cutoff).cast("timestamp"))
+    train = features.where(F.col("created_at") < utc_midnight(cutoff))
     return dispute_pipeline().fit(train)
 
 
@@ -116,11 +116,11 @@ def score_disputes(model: PipelineModel, features: DataFrame) -> DataFrame:
 def dispute_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on outcomes before the cutoff, store the model, score later payments."""
     features = dispute_features(read_table(spark, base_dir, "payments"), read_table(spark, base_dir, "accounts"))
-    features = features.checkpoint()
+    features = checkpointed(features)
     model = train_dispute_model(features)
     path = new_scratch_dir(spark, "dispute_model")
     model.write().save(path)
-    evaluation = features.where(F.col("created_at") >= F.lit(DISPUTE_CUTOFF).cast("timestamp"))
+    evaluation = features.where(F.col("created_at") >= utc_midnight(DISPUTE_CUTOFF))
     return score_disputes(PipelineModel.load(path), evaluation)
 
 
@@ -132,7 +132,6 @@ RUNTIME_NUMERIC = [
     "log_bytes", "log_text_len", "n_tables", "has_params", "min_clusters", "max_clusters",
     "has_join", "has_group", "has_order", "has_where", "log_in_list",
 ]
-SIZE_ORDER = {"2XS": 0, "XS": 1, "S": 2, "M": 3, "L": 4}
 
 
 def runtime_features(statements: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -186,8 +185,8 @@ def runtime_pipeline() -> Pipeline:
 def statement_runtime_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict run time from submission-time facts; trained before the cutoff."""
     features = runtime_features(statements_once(spark, base_dir), read_table(spark, base_dir, "warehouses"))
-    features = features.withColumn("label", F.log10("actual_seconds")).checkpoint()
-    cutoff = F.lit(RUNTIME_CUTOFF).cast("timestamp")
+    features = checkpointed(features.withColumn("label", F.log10("actual_seconds")))
+    cutoff = utc_midnight(RUNTIME_CUTOFF)
     model = runtime_pipeline().fit(features.where(F.col("submitted_at") < cutoff))
     path = new_scratch_dir(spark, "runtime_model")
     model.write().save(path)

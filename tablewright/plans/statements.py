@@ -1,8 +1,8 @@
 """Warehouse statement log analytics: usage, run times, fingerprints, lineage.
 
 The log repeats some statements exactly (same ``statement_id``); every report
-counts a statement once, by first dropping copies on ``statement_id`` - a
-partial aggregation before the shuffle.  The loading service sends a tenth of
+counts a statement once, by first dropping the repeated rows - a hash
+aggregation with partial aggregation before the shuffle.  The loading service sends a tenth of
 all statements and there are few warehouses, so per-user and per-warehouse
 orderings are cut into daily chunks (see :mod:`tablewright.operators.prefix`)
 instead of sorting one user or warehouse in a single task.
@@ -23,18 +23,22 @@ from tablewright.functions.time import (
     utc_month,
 )
 from tablewright.operators.graph import transitive_closure
-from tablewright.operators.latest import dedupe_copies
+from tablewright.operators.latest import drop_repeated_rows
 from tablewright.operators.prefix import chunk_offsets, running_sums
 from tablewright.operators.quantiles import exact_quantiles
-from tablewright.session import scratch_root
+from tablewright.session import checkpointed
 from tablewright.sources.scan import read_table
 
 STATEMENTS_ONCE_CTE = "st AS (SELECT DISTINCT ON (statement_id) * FROM statements)"
 
 
 def statements_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The statement log with repeated deliveries removed."""
-    return dedupe_copies(read_table(spark, base_dir, "statements"), ["statement_id"])
+    """The statement log with repeated deliveries removed.
+
+    Rows equal in ``statement_id`` are full copies, so dropping repeated
+    rows keeps each statement once.
+    """
+    return drop_repeated_rows(read_table(spark, base_dir, "statements"))
 
 
 def _run_seconds():
@@ -105,8 +109,7 @@ def heavy_hitter_fingerprints(
     pass, and those reaching ``report_share`` of the statements are reported.
     """
     st = statements_once(spark, base_dir).select(sql_fingerprint("statement_text").alias("fingerprint"))
-    scratch_root(spark)
-    st = st.checkpoint()
+    st = checkpointed(st)
     n = st.count()
     if n == 0:
         return spark.createDataFrame([], "fingerprint string, est_count bigint")
@@ -440,7 +443,7 @@ def lineage_edges(statements: DataFrame) -> DataFrame:
 
 def table_lineage_closure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Everything downstream of every table, with the shortest hop count."""
-    direct = lineage_edges(statements_once(spark, base_dir)).checkpoint()
+    direct = checkpointed(lineage_edges(statements_once(spark, base_dir)))
     closure = transitive_closure(direct, "upstream", "downstream")
     out = closure.where(F.col("src") != F.col("dst")).join(
         direct.select(F.col("upstream").alias("src"), F.col("downstream").alias("dst"), "n_statements"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Local-mode fallback folders, one per SparkContext, made on first use.
@@ -41,7 +41,10 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         root = _LOCAL_ROOTS.get(id(spark.sparkContext))
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+        return root
     if not _is_local(spark):
         raise RuntimeError(
             f"{_CHECKPOINT_KEY} is not set; jobs need a shared folder for their tables"
@@ -60,3 +63,13 @@ def new_scratch_dir(spark: SparkSession, label: str) -> str:
 def unique_name(label: str) -> str:
     """A catalog table name that no earlier run has used."""
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised to the shared checkpoint folder, its lineage cut.
+
+    A reliable checkpoint survives lost executors, unlike cached or
+    locally checkpointed data.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -186,11 +186,11 @@ def first_landing(landing_lines: DataFrame) -> DataFrame:
 
 
 # A URI scheme and the slashes after it, or the leading slashes of a path.
-_SCHEME_AND_SLASHES = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?/*"
+SCHEME_AND_SLASHES = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?/*"
 
 
-def _strip_scheme(path: str) -> str:
-    return re.sub(_SCHEME_AND_SLASHES, "", path).rstrip("/")
+def strip_scheme(path: str) -> str:
+    return re.sub(SCHEME_AND_SLASHES, "", path).rstrip("/")
 
 
 def read_landed_files(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
@@ -204,8 +204,8 @@ def read_landed_files(spark: SparkSession, root: str, paths: list[str] | None =
         df = reader.option("recursiveFileLookup", "true").load(root)
     else:
         df = reader.load(paths)
-    prefix = _strip_scheme(root) + "/"
-    rel = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME_AND_SLASHES, "")
+    prefix = strip_scheme(root) + "/"
+    rel = F.regexp_replace(F.col("_metadata.file_path"), SCHEME_AND_SLASHES, "")
     name = F.when(rel.startswith(prefix), F.expr(f"substring(__rel, {len(prefix) + 1})"))
     staged = df.select(rel.alias("__rel"), "value").select(name.alias("file_name"), "value")
     return staged.select(
@@ -280,8 +280,8 @@ def ingest_landed_files(
         .load(landing_root)
         .select(F.col("path"))
     )
-    prefix = _strip_scheme(landing_root) + "/"
-    rel = F.regexp_replace("path", _SCHEME_AND_SLASHES, "")
+    prefix = strip_scheme(landing_root) + "/"
+    rel = F.regexp_replace("path", SCHEME_AND_SLASHES, "")
     files = listing.select("path", rel.alias("__rel")).where(F.col("__rel").startswith(prefix))
     files = files.select("path", F.expr(f"substring(__rel, {len(prefix) + 1})").alias("file_name"))
     log = load_log(spark, tables)

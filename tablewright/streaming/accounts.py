@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.plans.accounts import master_state, merge_account_changes, visible_accounts
-from tablewright.session import scratch_root
+from tablewright.session import checkpointed
 from tablewright.sources.versions import VersionedTable
 from tablewright.streaming.common import run_stream, versioned_batch
 
@@ -32,8 +32,7 @@ def start_account_upsert(
     table = VersionedTable(stream.sparkSession, table_root)
 
     def apply(batch: DataFrame, latest: int | None) -> dict[str, DataFrame]:
-        scratch_root(batch.sparkSession)
-        batch = batch.checkpoint()
+        batch = checkpointed(batch)
         state = table.read_part("state", latest)
         return {"state": merge_account_changes(state, batch)}
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.sources.landing import (
-    _SCHEME_AND_SLASHES,
+    SCHEME_AND_SLASHES,
     LandingTables,
-    _strip_scheme,
+    strip_scheme,
     load_log,
     parse_landed_lines,
 )
-from tablewright.session import scratch_root
+from tablewright.session import checkpointed
 from tablewright.streaming.common import run_stream
 
 
@@ -26,8 +26,8 @@ def landed_file_stream(spark: SparkSession, landing_root: str, max_files_per_tri
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .load(landing_root)
     )
-    prefix = _strip_scheme(landing_root) + "/"
-    rel = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME_AND_SLASHES, "")
+    prefix = strip_scheme(landing_root) + "/"
+    rel = F.regexp_replace(F.col("_metadata.file_path"), SCHEME_AND_SLASHES, "")
     staged = files.select(rel.alias("__rel"), "value").where(F.col("__rel").startswith(prefix))
     return staged.select(F.expr(f"substring(__rel, {len(prefix) + 1})").alias("file_name"), "value")
 
@@ -55,8 +55,7 @@ def start_landing_ingest(
         lines = files.select(
             "file_name", F.posexplode(F.split("value", "\n", -1)).alias("__pos", "line")
         ).select("file_name", (F.col("__pos") + 1).cast("int").alias("line_no"), "line")
-        scratch_root(spark)
-        records = parse_landed_lines(lines).withColumn("batch", F.lit(tag)).checkpoint()
+        records = checkpointed(parse_landed_lines(lines).withColumn("batch", F.lit(tag)))
         records.where(~F.col("rejected")).drop("rejected", "batch").write.mode("overwrite").parquet(
             f"{tables.raw}/batch={tag}"
         )
