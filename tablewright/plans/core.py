@@ -185,17 +185,70 @@ WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id NULLS FIRST,
 
 
 def window_analytic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-user row number, previous event type and a three-row sliding max."""
+    """Per-user row number, previous event type and a three-row sliding max.
+
+    Each user's events are cut into days of ``ts`` (NULL times first) so a
+    very active user is spread over many tasks.  Inside a day, plain window
+    functions apply; across days, each day's row count, last event type and
+    last two values are carried forward from the user's earlier days (one
+    small row per user and day).
+    """
     events = read_table(spark, base_dir, "events")
-    order = [F.col(c).asc_nulls_first() for c in ("ts", "event_id", "event_type", "value", "props")]
-    w = Window.partitionBy("user_id").orderBy(*order)
-    return events.select(
+    order_cols = ("ts", "event_id", "event_type", "value", "props")
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    chunk = F.coalesce(F.unix_date(F.to_date("ts")), F.lit(-(2**31)))
+    staged = events.select("event_id", "user_id", "ts", "event_type", "value", "props", chunk.alias("__day"))
+    in_day = Window.partitionBy("user_id", "__day").orderBy(*order)
+    whole_day = Window.partitionBy("user_id", "__day")
+    local = staged.select(
+        "event_id", "user_id", "ts", "event_type", "value", "__day",
+        F.row_number().over(in_day).alias("__pos"),
+        F.count(F.lit(1)).over(whole_day).alias("__size"),
+        F.lag("event_type").over(in_day).alias("__lag_type"),
+        F.max("value").over(in_day.rowsBetween(-2, Window.currentRow)).alias("__max3"),
+        F.lag("value", 1).over(in_day).alias("__v1"),
+    )
+    tails = (
+        local.where(F.col("__pos") >= F.col("__size") - 1)
+        .groupBy("user_id", "__day")
+        .agg(
+            F.first("__size").alias("__n"),
+            F.max_by("event_type", "__pos").alias("__last_type"),
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("__pos", "value"))), lambda x: x["value"]
+            ).alias("__tail"),
+        )
+    )
+    earlier = Window.partitionBy("user_id").orderBy("__day")
+    carried = tails.select(
+        F.col("user_id").alias("__u"),
+        F.col("__day").alias("__d"),
+        F.coalesce(
+            F.sum("__n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__before"),
+        F.lag("__last_type").over(earlier).alias("__prev_type"),
+        F.flatten(F.collect_list("__tail").over(earlier.rowsBetween(-2, -1))).alias("__carry"),
+    )
+    joined = local.join(
+        carried,
+        local["user_id"].eqNullSafe(carried["__u"]) & (local["__day"] == carried["__d"]),
+    )
+    carry_last = F.element_at(F.col("__carry"), -1)
+    carry_second = F.element_at(F.col("__carry"), -2)
+    first_row = F.col("__pos") == 1
+    max3 = (
+        F.when(first_row, F.greatest("value", F.when(F.size("__carry") >= 1, carry_last),
+                                     F.when(F.size("__carry") >= 2, carry_second)))
+        .when(F.col("__pos") == 2, F.greatest("value", "__v1", F.when(F.size("__carry") >= 1, carry_last)))
+        .otherwise(F.col("__max3"))
+    )
+    return joined.select(
         "event_id",
         "user_id",
         "ts",
-        F.row_number().over(w).cast("int").alias("rn"),
-        F.lag("event_type").over(w).alias("prev_type"),
-        F.max("value").over(w.rowsBetween(-2, Window.currentRow)).alias("max_value_3"),
+        (F.col("__before") + F.col("__pos")).cast("int").alias("rn"),
+        F.when(first_row, F.col("__prev_type")).otherwise(F.col("__lag_type")).alias("prev_type"),
+        max3.alias("max_value_3"),
     )
 
 

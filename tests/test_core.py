@@ -40,3 +40,31 @@ def test_odd_tables(spark, data_root):
         df = query(spark, odd)
         cols, expected = duckdb_rows(odd, sql)
         assert_same_rows(spark_rows(df), expected, query.__name__)
+
+
+def test_window_analytic_across_days_matches_plain_window(spark, tmp_path):
+    # Made-up events: one busy user over several days, NULL times and values, a day with one row.
+    import datetime as dt
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = []
+    base = dt.datetime(2024, 1, 1, 23, 0, 0)
+    for i in range(40):
+        ts = None if i % 13 == 0 else base + dt.timedelta(hours=5 * i)
+        value = None if i % 7 == 0 else float((i * 37) % 11)
+        rows.append((i, ts, 1, ["view", "click", None][i % 3], value, "{}"))
+    rows.append((100, base + dt.timedelta(days=30), 2, "view", 1.0, "{}"))
+    rows.append((101, base + dt.timedelta(days=30), None, "view", 2.0, "{}"))
+    schema = "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "events.parquet"))
+    got = sorted(spark_rows(core.window_analytic(spark, str(tmp_path))), key=repr)
+    events = spark.read.parquet(str(tmp_path / "events.parquet"))
+    order = [F.col(c).asc_nulls_first() for c in ("ts", "event_id", "event_type", "value", "props")]
+    w = Window.partitionBy("user_id").orderBy(*order)
+    want = events.select(
+        "event_id", "user_id", "ts", F.row_number().over(w).cast("int"),
+        F.lag("event_type").over(w), F.max("value").over(w.rowsBetween(-2, 0)),
+    )
+    assert got == sorted(spark_rows(want), key=repr)
