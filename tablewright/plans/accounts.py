@@ -281,12 +281,21 @@ def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ history
 
 
+# Width, in change_seq units, of the slices an account's changes are cut into.
+HISTORY_SEQ_SLICE = 1 << 16
+
+
 def account_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Type-2 version history: snapshot versions, then one per insert/update.
 
     Events per account are the snapshot row followed by its changes in
     ``change_seq`` order.  A version opened by the snapshot or an I/U change
     ends when the next event happens (the next version, or a delete).
+
+    An account's events are cut into ``change_seq`` slices so an account
+    with very many changes is spread over tasks: version numbers continue
+    across slices by per-slice counts, and the event after a slice's last
+    one is the first event of the account's next slice.
     """
     snap = snapshot.select(
         "account_id",
@@ -308,15 +317,42 @@ def account_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
             *IMAGE_COLUMNS,
         )
     )
-    events = snap.unionByName(ch)
-    order = Window.partitionBy("account_id").orderBy("__kind", "__seq")
-    versions = events.withColumn("valid_to", F.lead("__at").over(order)).where(F.col("__op") != "D")
-    return versions.select(
+    events = snap.unionByName(ch).withColumn(
+        "__slice",
+        F.when(F.col("__kind") == 0, F.lit(-(2**62))).otherwise(
+            F.floor(F.col("__seq") / F.lit(HISTORY_SEQ_SLICE))
+        ).cast("long"),
+    )
+    in_slice = Window.partitionBy("account_id", "__slice").orderBy("__kind", "__seq")
+    opens = (F.col("__op") != "D").cast("long")
+    local = events.select(
+        "*",
+        F.lead("__at").over(in_slice).alias("__next_at"),
+        F.sum(opens).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)).alias("__opened"),
+    )
+    slices = events.groupBy("account_id", "__slice").agg(
+        F.min_by("__at", F.struct("__kind", "__seq")).alias("__first_at"),
+        F.sum(opens).alias("__n_open"),
+    )
+    by_slice = Window.partitionBy("account_id").orderBy("__slice")
+    carried = slices.select(
+        F.col("account_id").alias("__aid"),
+        F.col("__slice").alias("__sl"),
+        F.lead("__first_at").over(by_slice).alias("__next_slice_at"),
+        F.coalesce(
+            F.sum("__n_open").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__opened_before"),
+    )
+    joined = local.join(
+        carried, (local["account_id"] == carried["__aid"]) & (local["__slice"] == carried["__sl"])
+    ).where(F.col("__op") != "D")
+    valid_to = F.coalesce("__next_at", "__next_slice_at")
+    return joined.select(
         "account_id",
-        F.row_number().over(order).cast("int").alias("version_no"),
+        (F.col("__opened_before") + F.col("__opened")).cast("int").alias("version_no"),
         F.col("__at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
         *IMAGE_COLUMNS,
     )
 

@@ -137,3 +137,14 @@ def test_merge_is_order_independent_and_idempotent(spark, sf001):
     state = acc.merge_account_changes(state, early).checkpoint()
     state = acc.merge_account_changes(state, changes).checkpoint()
     assert sorted(spark_rows(acc.visible_accounts(state))) == sorted(spark_rows(whole))
+
+
+def test_history_across_slices_matches_single_window(spark, monkeypatch, data_root):
+    # Narrow slices force every account's changes across many slices.
+    base = f"{data_root}/odd"
+    snapshot = spark.read.parquet(f"{base}/accounts.parquet")
+    changes = spark.read.parquet(f"{base}/account_changes.parquet")
+    wide = sorted(spark_rows(acc.account_history(snapshot, changes)), key=repr)
+    monkeypatch.setattr(acc, "HISTORY_SEQ_SLICE", 2)
+    narrow = sorted(spark_rows(acc.account_history(snapshot, changes)), key=repr)
+    assert narrow == wide
