@@ -99,41 +99,52 @@ class DailyTotalsTable:
             F.broadcast(touched), utc_date(arrived["created_at"]) == touched["pay_date"], "left_semi"
         )
         totals = checkpointed(daily_totals(current_states(in_days)))
-        totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "pay_date"
-        ).parquet(self.data)
+        stored = self.stored_days()
+        # One task per day writes that day's partition: one file per day, not
+        # one per day and shuffle partition.
+        totals.repartition("pay_date").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("pay_date").parquet(self.data)
         kept = {r.pay_date for r in totals.select("pay_date").distinct().collect()}
         # A touched day without settled or refunded payments keeps no rows:
         # its partition is overwritten with an empty file.
         empty = self.spark.createDataFrame([], TOTALS_DDL).drop("pay_date")
-        for day in (d for d in days if d not in kept):
+        for day in (d for d in days if d not in kept and d in stored):
             empty.write.mode("overwrite").parquet(f"{self.data}/pay_date={day.isoformat()}")
         self.spark.createDataFrame([(through,)], "ingested_through timestamp").write.mode(
             "append"
         ).parquet(self._runs)
         return len(days)
 
+    def stored_days(self) -> set:
+        """Days that currently have a partition with rows."""
+        try:
+            stored = self.spark.read.schema(TOTALS_DDL).parquet(self.data)
+        except AnalysisException:
+            return set()
+        return {r.pay_date for r in stored.select("pay_date").distinct().collect()}
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(TOTALS_DDL).parquet(self.data).select(
             "pay_date", "currency", "n_settled", "settled_amount", "n_refunded", "refunded_amount"
         )
 
 
-def refresh_daily_payment_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Totals table after replaying arrivals month by month, late rows included.
+def refresh_daily_payment_totals(spark: SparkSession, base_dir: str, refreshes: int = 3) -> DataFrame:
+    """Totals table after ``refreshes`` incremental runs over the arrival history.
 
-    Each refresh sees the rows ingested by the end of one month of arrival
-    time, the way a scheduled job would; the last refresh takes the rest.
+    Each run sees the rows ingested by its cut-off, the way a scheduled job
+    would; late rows reach the table through the run after they arrive, and
+    the last run takes everything.
     """
     payments = read_table(spark, base_dir, "payments")
     table = DailyTotalsTable(spark, new_scratch_dir(spark, "daily_totals"))
-    first, last = payments.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    first, last = payments.agg(
+        F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))
+    ).first()
     if first is not None:
-        months = spark.range(1).select(
-            F.explode(F.sequence(F.trunc(F.lit(first).cast("date"), "month"), F.lit(last).cast("date"),
-                                 F.expr("INTERVAL 1 MONTH"))).alias("m")
-        )
-        for row in months.orderBy("m").collect():
-            table.refresh(payments, until=F.lit(row.m).cast("timestamp"))
+        for k in range(1, refreshes):
+            cutoff = first + (last - first) * k // refreshes
+            table.refresh(payments, until=F.timestamp_micros(F.lit(cutoff)))
         table.refresh(payments)
     return table.read()

@@ -401,22 +401,21 @@ def account_cohort_retention(
         .select("account_id", utc_month("created_at").alias("month"))
         .distinct()
     )
-    cohorts = active.groupBy("account_id").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # An account has at most one row per month here, so the per-account
+    # window is small even for the busiest account.
+    with_cohort = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("account_id")))
+    hits = with_cohort.groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset")
+    ).agg(F.count(F.lit(1)).alias("n_active"))
+    # Every account is active in its cohort month: offset 0 gives the size.
+    sizes = hits.where(F.col("month_offset") == 0).select(
+        "cohort_month", F.col("n_active").alias("cohort_size")
+    )
     grid = sizes.select(
         "cohort_month",
         "cohort_size",
         F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("month_offset"),
     ).where(F.add_months("cohort_month", F.col("month_offset")) <= F.lit(last_month).cast("date"))
-    hits = (
-        active.join(cohorts, "account_id")
-        .select(
-            "cohort_month",
-            F.months_between("month", "cohort_month").cast("int").alias("month_offset"),
-        )
-        .groupBy("cohort_month", "month_offset")
-        .agg(F.count(F.lit(1)).alias("n_active"))
-    )
     out = grid.join(hits, ["cohort_month", "month_offset"], "left")
     return out.select(
         "cohort_month",

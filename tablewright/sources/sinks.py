@@ -129,18 +129,30 @@ def read_export(
     return reader.load(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality of two DataFrames with the same columns.
+def differing(reference: DataFrame, others: Mapping[str, DataFrame]) -> list[str]:
+    """Names of the ``others`` that differ from ``reference`` as multisets.
 
-    One aggregation: rows of ``a`` count +1 and rows of ``b`` -1 per
-    distinct row; the sets are equal when every row nets to zero.
+    One aggregation for all of them: per distinct row, each other table
+    counts +1 for its own rows and -1 for the reference's rows; a table
+    equals the reference when every row nets to zero.
     """
-    cols = a.columns
-    tagged = a.select(*cols, F.lit(1).alias("__side")).unionByName(
-        b.select(*cols, F.lit(-1).alias("__side"))
-    )
-    net = tagged.groupBy(*cols).agg(F.sum("__side").alias("__net"))
-    return net.where(F.col("__net") != 0).isEmpty()
+    cols = reference.columns
+    names = list(others)
+    ref = reference.select(*cols, *[F.lit(-1).alias(f"__d{i}") for i in range(len(names))])
+    tagged = ref
+    for i, name in enumerate(names):
+        tags = [F.lit(1 if j == i else 0).alias(f"__d{j}") for j in range(len(names))]
+        tagged = tagged.unionByName(others[name].select(*cols, *tags))
+    net = tagged.groupBy(*cols).agg(*[F.sum(f"__d{i}").alias(f"__n{i}") for i in range(len(names))])
+    flags = net.agg(
+        *[F.max(F.when(F.col(f"__n{i}") != 0, 1).otherwise(0)).alias(f"__bad{i}") for i in range(len(names))]
+    ).first()
+    return [name for i, name in enumerate(names) if flags is not None and flags[f"__bad{i}"]]
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Multiset equality of two DataFrames with the same columns."""
+    return not differing(a, {"other": b})
 
 
 def export_and_verify(
@@ -160,7 +172,7 @@ def export_and_verify(
         path = f"{out_dir}/{fmt}"
         export_result(df, path, fmt, null_value)
         back[fmt] = read_export(spark, path, fmt, df.schema, null_value)
-    bad = [fmt for fmt, got in back.items() if not same_rows(df, got)]
+    bad = differing(df, back)
     if bad:
         raise ValueError(f"export read back differently in: {', '.join(bad)}")
     return back
