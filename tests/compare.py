@@ -16,7 +16,9 @@ def duckdb_rows(base_dir: str, sql: str, tables: list[str] | None = None) -> tup
     con.execute("SET TimeZone = 'UTC'")
     names = tables or [f[: -len(".parquet")] for f in os.listdir(base_dir) if f.endswith(".parquet")]
     for name in names:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
+        path = f"{base_dir}/{name}.parquet"
+        source = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
