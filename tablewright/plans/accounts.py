@@ -375,10 +375,8 @@ FROM v WHERE op <> 'D'
 
 
 def account_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full version history of every account from snapshot and change feed."""
-    return account_history(
-        read_table(spark, base_dir, "accounts"), read_table(spark, base_dir, "account_changes")
-    )
+    """Full version history of every account, written by two incremental runs."""
+    return account_history_scd2_incremental(spark, base_dir)
 
 
 CHANGE_FEED_LAG_STATS_SQL = """
@@ -663,3 +661,55 @@ SELECT a.account_id, count(p.account_id) AS n_payment_rows
 FROM accounts a LEFT JOIN payments p ON p.account_id = a.account_id
 WHERE a.status = 'closed' GROUP BY a.account_id
 """
+
+
+def account_history_job(
+    spark: SparkSession,
+    snapshot: DataFrame,
+    changes: DataFrame,
+    table_root: str,
+    until_micros: int | None = None,
+) -> DataFrame:
+    """Write or extend the version history with changes that arrived since the last run.
+
+    The first run builds the history from the snapshot and the changes
+    ingested so far (up to ``until_micros`` since the epoch, when given).
+    Later runs rebuild only the accounts touched by newly arrived changes -
+    from the snapshot and all their changes, so late changes still fall into
+    ``change_seq`` order - and keep every other account's versions as they
+    are.  Each run commits a new table version with its ingestion mark.
+    """
+    table = VersionedTable(spark, table_root)
+    previous = table.read()
+    mark = table.latest_meta().get("ingested_through_micros")
+    arrived = changes
+    if until_micros is not None:
+        arrived = arrived.where(F.unix_micros("ingested_at") <= F.lit(until_micros))
+    fresh = arrived if mark is None else arrived.where(F.unix_micros("ingested_at") > F.lit(mark))
+    through = fresh.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+    if through is None:
+        return previous if previous is not None else account_history(snapshot, arrived)
+    if previous is None:
+        history = account_history(snapshot, arrived)
+    else:
+        touched = fresh.where(F.col("account_id").isNotNull()).select("account_id").distinct()
+        rebuilt = account_history(
+            snapshot.join(touched, "account_id", "left_semi"),
+            arrived.join(touched, "account_id", "left_semi"),
+        )
+        history = previous.join(touched, "account_id", "left_anti").unionByName(rebuilt)
+    version = table.commit(history, meta={"ingested_through_micros": through})
+    return table.read(version)
+
+
+def account_history_scd2_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History written by a first run over half the arrivals, extended by a second."""
+    snapshot = read_table(spark, base_dir, "accounts")
+    changes = read_table(spark, base_dir, "account_changes")
+    first, last = changes.agg(
+        F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))
+    ).first()
+    root = new_scratch_dir(spark, "account_history")
+    if first is not None:
+        account_history_job(spark, snapshot, changes, root, until_micros=(first + last) // 2)
+    return account_history_job(spark, snapshot, changes, root)

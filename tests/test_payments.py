@@ -7,11 +7,13 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.plans import payment_states as pst
 from tablewright.plans import payments as pay
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = [
     (pay.current_payment_states, pay.CURRENT_PAYMENT_STATES_SQL),
+    (pst.current_payment_states, pay.CURRENT_PAYMENT_STATES_SQL),
     (pay.collapse_redeliveries, pay.COLLAPSE_REDELIVERIES_SQL),
     (pay.daily_distinct_payers, pay.DAILY_DISTINCT_PAYERS_SQL),
     (pay.late_arrival_report, pay.LATE_ARRIVAL_REPORT_SQL),
@@ -90,3 +92,32 @@ def test_profile_ignores_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted(shifted, key=repr) == sorted(spark_rows(pay.table_profile(spark, sf001)), key=repr)
+
+
+def test_state_merge_is_idempotent_and_ignores_stale_states(spark, tmp_path):
+    # Made-up state records of one payment: pending, settled, then a late stale pending copy.
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 2, 1, 12, 0, 0)
+    schema = (
+        "payment_id long, account_id long, amount decimal(18,2), currency string, method string, "
+        "status string, created_at timestamp, updated_at timestamp, ingested_at timestamp"
+    )
+
+    def rows(*items):
+        from decimal import Decimal
+
+        return spark.createDataFrame(
+            [(7, 1, Decimal("3.00"), "USD", "card", st, t0, t0 + dt.timedelta(minutes=u), t0 + dt.timedelta(minutes=i))
+             for st, u, i in items],
+            schema,
+        )
+
+    root = str(tmp_path / "states")
+    pst.merge_payment_rows(spark, root, rows(("pending", 0, 1)))
+    pst.merge_payment_rows(spark, root, rows(("settled", 5, 6)))
+    after = spark_rows(pst.merge_payment_rows(spark, root, rows(("pending", 0, 90))))
+    assert [(r[5], r[9]) for r in after] == [("settled", 2)]
+    assert after[0][8] == t0 + dt.timedelta(minutes=1)
+    again = spark_rows(pst.merge_payment_rows(spark, root, rows(("pending", 0, 90))))
+    assert again == after
