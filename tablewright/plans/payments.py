@@ -20,6 +20,7 @@ from tablewright.functions.time import (
     MICROS_PER_HOUR,
     MICROS_PER_SECOND,
     micros_between,
+    seconds_between,
     utc_date,
     utc_month,
 )
@@ -701,3 +702,45 @@ TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
         ("card_country", "value"), ("metadata", "value"), ("tags", "list"), ("disputed", "value"),
     ]
 )
+
+
+# ------------------------------------------------------------- transitions
+
+PAYMENT_STATUS_TRANSITIONS_SQL = """
+WITH s AS (SELECT DISTINCT ON (payment_id, updated_at) payment_id, updated_at, status, method, created_at
+           FROM payments ORDER BY payment_id, updated_at, ingested_at),
+t AS (SELECT payment_id, method, created_at, status AS to_status, updated_at,
+             lag(status) OVER (PARTITION BY payment_id ORDER BY updated_at) AS from_status,
+             lag(updated_at) OVER (PARTITION BY payment_id ORDER BY updated_at) AS prev_at
+      FROM s)
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, method, from_status, to_status,
+       count(*) AS n_transitions,
+       avg((epoch_us(updated_at) - epoch_us(prev_at)) / 1e6) AS avg_seconds
+FROM t WHERE from_status IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+
+def payment_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How payments move between states: transitions per month and method, with mean delay.
+
+    Re-deliveries are collapsed to one row per (payment, state); each state
+    is paired with the payment's previous state.  The window is per payment,
+    a handful of rows even for the busiest account.
+    """
+    payments = read_table(spark, base_dir, "payments")
+    states = first_per_key(
+        payments.select("payment_id", "updated_at", "status", "method", "created_at", "ingested_at"),
+        ["payment_id", "updated_at"],
+        [F.col("ingested_at").asc()],
+    )
+    by_payment = Window.partitionBy("payment_id").orderBy("updated_at")
+    steps = states.select(
+        "method",
+        "created_at",
+        F.lag("status").over(by_payment).alias("from_status"),
+        F.col("status").alias("to_status"),
+        seconds_between(F.lag("updated_at").over(by_payment), F.col("updated_at")).alias("__wait"),
+    ).where(F.col("from_status").isNotNull())
+    return steps.groupBy(utc_month("created_at").alias("month"), "method", "from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("n_transitions"), F.avg("__wait").alias("avg_seconds")
+    )

@@ -29,6 +29,7 @@ CASES = [
     (pay.monthly_revenue_by_plan, pay.MONTHLY_REVENUE_BY_PLAN_SQL),
     (pay.top_accounts_per_country, pay.TOP_ACCOUNTS_PER_COUNTRY_SQL),
     (pay.table_profile, pay.TABLE_PROFILE_SQL),
+    (pay.payment_status_transitions, pay.PAYMENT_STATUS_TRANSITIONS_SQL),
 ]
 
 
