@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.latest import first_per_key
-from tablewright.session import new_scratch_dir
+from tablewright.session import checkpointed, new_scratch_dir
 from tablewright.sources.scan import read_table
 from tablewright.sources.versions import VersionedTable
 
@@ -60,7 +60,7 @@ def merge_payment_rows(spark: SparkSession, table_root: str, rows: DataFrame) ->
     """Merge arriving payment rows into the current-state table; return its new contents."""
     table = VersionedTable(spark, table_root)
     latest = table.latest_version()
-    arriving = collapse_states(rows)
+    arriving = checkpointed(collapse_states(rows))
     if latest is None:
         states = arriving
         current = current_from_states(states)
@@ -69,7 +69,7 @@ def merge_payment_rows(spark: SparkSession, table_root: str, rows: DataFrame) ->
         old_current = table.read_part("current", latest)
         touched = arriving.select("payment_id").distinct()
         mixed = old_states.join(touched, "payment_id", "left_semi").unionByName(arriving)
-        merged = collapse_states_of_collapsed(mixed)
+        merged = checkpointed(collapse_states_of_collapsed(mixed))
         states = old_states.join(touched, "payment_id", "left_anti").unionByName(merged)
         current = old_current.join(touched, "payment_id", "left_anti").unionByName(
             current_from_states(merged)
@@ -91,7 +91,7 @@ def collapse_states_of_collapsed(states: DataFrame) -> DataFrame:
     )
 
 
-def current_payment_states(spark: SparkSession, base_dir: str, merges: int = 3) -> DataFrame:
+def current_payment_states(spark: SparkSession, base_dir: str, merges: int = 2) -> DataFrame:
     """Current-state table built by merging the payment rows in arrival slices.
 
     The rows are merged in ``merges`` slices of arrival time, then the whole
