@@ -45,7 +45,7 @@ def append_rows_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     name, _ = store_status_f_orders(spark, base_dir)
     orders = read_table(spark, base_dir, "orders")
     reversed_cols = list(reversed(orders.columns))
-    append_rows(spark, orders.where(F.col("o_orderstatus") == "O").select(*reversed_cols), name)
+    append_rows(orders.where(F.col("o_orderstatus") == "O").select(*reversed_cols), name)
     return spark.table(name)
 
 

@@ -29,12 +29,13 @@ def create_table_as(
     return df.sparkSession.table(name)
 
 
-def append_rows(spark: SparkSession, df: DataFrame, name: str) -> None:
+def append_rows(df: DataFrame, name: str) -> None:
     """Append ``df`` to table ``name``, matching columns by name.
 
     A column of ``df`` missing from the table is an error.  Appending the
     same rows twice stores them twice.
     """
+    spark = df.sparkSession
     table_cols = set(spark.table(name).columns)
     extra = [c for c in df.columns if c not in table_cols]
     if extra:

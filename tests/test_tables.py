@@ -46,10 +46,10 @@ def test_append_rejects_unknown_column_and_is_not_idempotent(spark, sf001):
     n = stored.count()
     extra = spark.table(name).limit(3).withColumn("surprise", F.lit(1))
     with pytest.raises(ValueError):
-        sinks.append_rows(spark, extra, name)
+        sinks.append_rows(extra, name)
     rows = spark.table(name).limit(3).checkpoint()
-    sinks.append_rows(spark, rows, name)
-    sinks.append_rows(spark, rows, name)
+    sinks.append_rows(rows, name)
+    sinks.append_rows(rows, name)
     assert spark.table(name).count() == n + 6
 
 
