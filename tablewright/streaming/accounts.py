@@ -1,50 +1,69 @@
-"""Keeping the account master current from the change stream."""
+"""Keeping the account master current from the change stream.
+
+The master is stored merge-on-read: the snapshot it started from plus a log
+of winning changes.  A streaming aggregation keeps, per account in the state
+store, the change with the highest ``change_seq`` seen so far, so an older
+change arriving late never replaces a newer one (a delete included).  Each
+micro-batch appends only the accounts it touched to the log, in its own
+``batch=<id>`` folder, and records the batch as committed; readers apply the
+committed log to the snapshot, latest ``change_seq`` per account winning.
+Changes without an account id go to a reject folder by a second query.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.plans.accounts import master_state, merge_account_changes, visible_accounts
-from tablewright.session import checkpointed
-from tablewright.sources.versions import VersionedTable
-from tablewright.streaming.common import run_stream, versioned_batch
+from tablewright.plans.accounts import ACCOUNT_COLUMNS, IMAGE_COLUMNS, applied_accounts
+from tablewright.streaming.common import run_stream
+
+CHANGE_FIELDS = ["change_seq", "op", "changed_at", *IMAGE_COLUMNS]
 
 
 def bootstrap_master(spark: SparkSession, snapshot: DataFrame, table_root: str) -> None:
-    """Commit the snapshot as version 0 of the master, unless it exists."""
-    table = VersionedTable(spark, table_root)
-    if table.latest_version() is None:
-        table.commit_parts({"state": master_state(snapshot)}, 0, {"source": "snapshot"})
+    """Store the snapshot the master starts from, unless it is already stored."""
+    try:
+        spark.read.parquet(f"{table_root}/snapshot")
+    except AnalysisException:
+        snapshot.write.parquet(f"{table_root}/snapshot")
 
 
 def start_account_upsert(
     stream: DataFrame, table_root: str, rejects_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Merge each increment of the change stream into the account master.
-
-    The master keeps, per account, the ``change_seq`` applied last and a
-    tombstone for deletes, so an older change arriving later never
-    overwrites a newer one.  Changes without an account id go to the reject
-    folder of their batch.  Each batch commits one new version.
-    """
-    table = VersionedTable(stream.sparkSession, table_root)
+    """Merge each increment of the change stream into the account master."""
+    spark = stream.sparkSession
+    rejects = stream.where(F.col("account_id").isNull()).writeStream.format("parquet").option(
+        "path", rejects_root
+    ).outputMode("append")
+    run_stream(rejects, f"{checkpoint}/rejects", available_now)
 
-    def apply(batch: DataFrame, latest: int | None) -> dict[str, DataFrame]:
-        batch = checkpointed(batch)
-        state = table.read_part("state", latest)
-        return {"state": merge_account_changes(state, batch)}
+    latest = (
+        stream.where(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(F.max(F.struct(*CHANGE_FIELDS)).alias("latest"))
+        .select("account_id", "latest.*")
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("account_id").isNull()).write.mode("overwrite").parquet(
-            f"{rejects_root}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(f"{table_root}/log/batch={batch_id}")
+        spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(
+            f"{table_root}/committed"
         )
-        versioned_batch(table, apply)(batch, batch_id)
 
-    return run_stream(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+    writer = latest.writeStream.outputMode("update").foreachBatch(write)
+    return run_stream(writer, f"{checkpoint}/upserts", available_now)
 
 
-def read_account_master(spark: SparkSession, table_root: str) -> DataFrame | None:
-    state = VersionedTable(spark, table_root).read_part("state")
-    return None if state is None else visible_accounts(state)
+def read_account_master(spark: SparkSession, table_root: str) -> DataFrame:
+    """The account master: snapshot with the committed changes applied."""
+    snapshot = spark.read.parquet(f"{table_root}/snapshot")
+    try:
+        committed = spark.read.parquet(f"{table_root}/committed").select("batch").distinct()
+        log = spark.read.parquet(f"{table_root}/log").join(committed, "batch", "left_semi").drop("batch")
+    except AnalysisException:
+        return snapshot.select(*ACCOUNT_COLUMNS)
+    return applied_accounts(snapshot, log)
