@@ -244,8 +244,20 @@ def load_log(spark: SparkSession, tables: LandingTables) -> DataFrame | None:
     return _read_or_none(spark, tables.log)
 
 
-def _committed(spark: SparkSession, tables: LandingTables, path: str) -> DataFrame | None:
-    rows = _read_or_none(spark, path)
+# Stored layouts of the raw table and the quarantine; reading with them means
+# a stray or partly written batch folder can never change what readers see.
+RAW_SCHEMA = (
+    "file_name string, line_no int, payment_id bigint, account_id bigint, amount decimal(18,2), "
+    "currency string, method string, status string, created_at timestamp, raw string, batch string"
+)
+QUARANTINE_SCHEMA = "file_name string, line_no int, raw string, batch string"
+
+
+def _committed(spark: SparkSession, tables: LandingTables, path: str, schema: str) -> DataFrame | None:
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        rows = None
     log = load_log(spark, tables)
     if rows is None or log is None:
         return None
@@ -255,12 +267,12 @@ def _committed(spark: SparkSession, tables: LandingTables, path: str) -> DataFra
 
 def read_raw_payments(spark: SparkSession, tables: LandingTables) -> DataFrame | None:
     """Good records of committed batches only."""
-    return _committed(spark, tables, tables.raw)
+    return _committed(spark, tables, tables.raw, RAW_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, tables: LandingTables) -> DataFrame | None:
     """Rejected records (file name, line number, raw text) of committed batches."""
-    return _committed(spark, tables, tables.quarantine)
+    return _committed(spark, tables, tables.quarantine, QUARANTINE_SCHEMA)
 
 
 def ingest_landed_files(
