@@ -36,12 +36,6 @@ def utc_month(ts: Column | str) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
-def utc_day_start(ts: Column | str) -> Column:
-    """The instant at which the UTC day of ``ts`` begins."""
-    micros = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)
-    return F.timestamp_micros(micros.cast("long"))
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds, as double with microsecond precision."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(float(MICROS_PER_SECOND))

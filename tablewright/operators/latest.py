@@ -21,15 +21,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def dedupe_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per value of ``keys`` (rows equal in ``keys`` are copies).
-
-    Plans as an aggregate on ``keys`` with partial aggregation before the
-    shuffle.
-    """
-    return df.dropDuplicates(list(keys))
-
-
 def drop_repeated_rows(df: DataFrame) -> DataFrame:
     """Drop rows repeated exactly (re-deliveries that are full copies).
 

@@ -151,11 +151,6 @@ def differing(reference: DataFrame, others: Mapping[str, DataFrame]) -> list[str
     return [name for i, name in enumerate(names) if flags is not None and flags[f"__bad{i}"]]
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality of two DataFrames with the same columns."""
-    return not differing(a, {"other": b})
-
-
 def export_and_verify(
     spark: SparkSession,
     df: DataFrame,
