@@ -169,7 +169,7 @@ def runtime_features(statements: DataFrame, warehouses: DataFrame) -> DataFrame:
         text.contains("order by").cast("double").alias("has_order"),
         text.contains("where").cast("double").alias("has_where"),
         F.log10(F.size(F.split(text, ",")).cast("double") + 1.0).alias("log_in_list"),
-    ).where(F.col("actual_seconds") > 0)
+    )
 
 
 def runtime_pipeline() -> Pipeline:
@@ -185,9 +185,13 @@ def runtime_pipeline() -> Pipeline:
 def statement_runtime_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict run time from submission-time facts; trained before the cutoff."""
     features = runtime_features(statements_once(spark, base_dir), read_table(spark, base_dir, "warehouses"))
-    features = checkpointed(features.withColumn("label", F.log10("actual_seconds")))
+    features = checkpointed(
+        features.withColumn("label", F.log10(F.greatest("actual_seconds", F.lit(1e-6))))
+    )
     cutoff = utc_midnight(RUNTIME_CUTOFF)
-    model = runtime_pipeline().fit(features.where(F.col("submitted_at") < cutoff))
+    # A statement that took no measurable time has no log run time to learn from.
+    train = features.where((F.col("submitted_at") < cutoff) & (F.col("actual_seconds") > 0))
+    model = runtime_pipeline().fit(train)
     path = new_scratch_dir(spark, "runtime_model")
     model.write().save(path)
     scored = PipelineModel.load(path).transform(features.where(F.col("submitted_at") >= cutoff))
