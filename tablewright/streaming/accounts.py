@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.plans.accounts import ACCOUNT_COLUMNS, IMAGE_COLUMNS, applied_accounts
-from tablewright.streaming.common import run_stream
+from tablewright.operators.latest import first_per_key
+from tablewright.streaming.common import BatchOutput, run_stream
 
 CHANGE_FIELDS = ["change_seq", "op", "changed_at", *IMAGE_COLUMNS]
 
@@ -41,6 +42,7 @@ def start_account_upsert(
     ).outputMode("append")
     run_stream(rejects, f"{checkpoint}/rejects", available_now)
 
+    output = change_log_output(spark, table_root)
     latest = (
         stream.where(F.col("account_id").isNotNull())
         .groupBy("account_id")
@@ -48,22 +50,23 @@ def start_account_upsert(
         .select("account_id", "latest.*")
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_root}/log/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(
-            f"{table_root}/committed"
-        )
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(write)
+    writer = latest.writeStream.outputMode("update").foreachBatch(output.write)
     return run_stream(writer, f"{checkpoint}/upserts", available_now)
 
 
+def _newest_change(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["account_id"], [F.col("change_seq").desc()]).drop("batch")
+
+
+def change_log_output(spark: SparkSession, table_root: str) -> BatchOutput:
+    """The per-batch winning changes; readers keep each account's newest."""
+    return BatchOutput(spark, table_root, "log", _newest_change)
+
+
 def read_account_master(spark: SparkSession, table_root: str) -> DataFrame:
     """The account master: snapshot with the committed changes applied."""
     snapshot = spark.read.parquet(f"{table_root}/snapshot")
-    try:
-        committed = spark.read.parquet(f"{table_root}/committed").select("batch").distinct()
-        log = spark.read.parquet(f"{table_root}/log").join(committed, "batch", "left_semi").drop("batch")
-    except AnalysisException:
+    log = change_log_output(spark, table_root).read()
+    if log is None:
         return snapshot.select(*ACCOUNT_COLUMNS)
     return applied_accounts(snapshot, log)
