@@ -1,6 +1,7 @@
 """A current-state payments table kept up to date by merging arriving rows.
 
-The table keeps two parts per committed version:
+The table keeps two parts, written per merge run and made visible together
+when the run is committed:
 
 * ``states`` - one row per (payment, ``updated_at``) with the values of its
   latest delivery and the first and last arrival times;
@@ -8,8 +9,8 @@ The table keeps two parts per committed version:
   number of distinct states.
 
 A merge collapses the arriving rows per state, combines them with the
-stored states of the payments they touch, and recomputes only those
-payments' current rows.  Merging the same rows again changes nothing, and a
+stored states of the payments they touch, and writes only those payments'
+states and current rows; readers take each payment's latest run.  Merging the same rows again changes nothing, and a
 state older than the stored one never replaces it.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.latest import first_per_key
 from tablewright.session import checkpointed, new_scratch_dir
 from tablewright.sources.scan import read_table
-from tablewright.sources.versions import VersionedTable
+from tablewright.sources.batches import BatchOutput
 
 STATE_VALUES = ["account_id", "amount", "currency", "method", "status", "created_at"]
 
@@ -56,27 +57,45 @@ def current_from_states(states: DataFrame) -> DataFrame:
     )
 
 
+def _latest_state_rows(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["payment_id", "updated_at"], [F.col("batch").desc()]).drop("batch")
+
+
+def _latest_current_rows(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["payment_id"], [F.col("batch").desc()]).drop("batch")
+
+
+def state_outputs(spark: SparkSession, table_root: str) -> tuple[BatchOutput, BatchOutput]:
+    """The ``states`` and ``current`` parts of the table, one committed run log."""
+    return (
+        BatchOutput(spark, table_root, "states", _latest_state_rows),
+        BatchOutput(spark, table_root, "current", _latest_current_rows),
+    )
+
+
 def merge_payment_rows(spark: SparkSession, table_root: str, rows: DataFrame) -> DataFrame:
-    """Merge arriving payment rows into the current-state table; return its new contents."""
-    table = VersionedTable(spark, table_root)
-    latest = table.latest_version()
+    """Merge arriving payment rows into the current-state table; return its new contents.
+
+    Each merge writes only the payments it touched: their combined states and
+    their new current rows, as one run committed after both are written.
+    Readers take each payment's rows from its latest run, so a merge costs
+    the size of the arriving rows plus a lookup of the touched payments'
+    stored states, not a rewrite of the table.
+    """
+    states_out, current_out = state_outputs(spark, table_root)
+    last = states_out.last_committed()
+    run = 0 if last is None else last + 1
     arriving = checkpointed(collapse_states(rows))
-    if latest is None:
-        states = arriving
-        current = current_from_states(states)
+    if last is None:
+        merged = arriving
     else:
-        old_states = table.read_part("states", latest)
-        old_current = table.read_part("current", latest)
         touched = arriving.select("payment_id").distinct()
-        mixed = old_states.join(touched, "payment_id", "left_semi").unionByName(arriving)
-        merged = checkpointed(collapse_states_of_collapsed(mixed))
-        states = old_states.join(touched, "payment_id", "left_anti").unionByName(merged)
-        current = old_current.join(touched, "payment_id", "left_anti").unionByName(
-            current_from_states(merged)
-        )
-    version = 0 if latest is None else latest + 1
-    table.commit_parts({"states": states, "current": current}, version)
-    return table.read_part("current", version)
+        stored = states_out.read().join(touched, "payment_id", "left_semi")
+        merged = checkpointed(collapse_states_of_collapsed(stored.unionByName(arriving)))
+    states_out.write_rows(merged, run)
+    current_out.write_rows(current_from_states(merged), run)
+    states_out.commit(run)
+    return current_out.read()
 
 
 def collapse_states_of_collapsed(states: DataFrame) -> DataFrame:

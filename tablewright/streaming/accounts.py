@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.plans.accounts import ACCOUNT_COLUMNS, IMAGE_COLUMNS, applied_accounts
 from tablewright.operators.latest import first_per_key
-from tablewright.streaming.common import BatchOutput, run_stream
+from tablewright.sources.batches import BatchOutput
+from tablewright.streaming.common import run_stream
 
 CHANGE_FIELDS = ["change_seq", "op", "changed_at", *IMAGE_COLUMNS]
 
