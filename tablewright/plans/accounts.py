@@ -9,6 +9,7 @@ copies of one change.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tablewright.operators.latest import first_per_key
 from tablewright.plans.payments import current_states
 from tablewright.session import new_scratch_dir
 from tablewright.sources.scan import read_table
+from tablewright.sources.batches import BatchOutput
 from tablewright.sources.versions import VersionedTable
 
 ACCOUNT_COLUMNS = [
@@ -175,43 +177,66 @@ def applied_accounts(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return visible_accounts(merge_account_changes(master_state(snapshot), changes))
 
 
+def _newest_change(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["account_id"], [F.col("change_seq").desc()]).drop("batch")
+
+
+def change_log(spark: SparkSession, table_root: str) -> BatchOutput:
+    """Winning changes per run; readers keep each account's newest change."""
+    return BatchOutput(spark, table_root, "log", _newest_change)
+
+
+def read_master(spark: SparkSession, table_root: str) -> DataFrame:
+    """The account master: the stored snapshot with the committed changes applied."""
+    snapshot = spark.read.parquet(f"{table_root}/snapshot")
+    log = change_log(spark, table_root).read()
+    if log is None:
+        return snapshot.select(*ACCOUNT_COLUMNS)
+    return applied_accounts(snapshot, log)
+
+
 def apply_account_changes_job(
     spark: SparkSession, snapshot: DataFrame, changes: DataFrame, table_root: str
 ) -> DataFrame:
-    """Apply the changes that arrived since the last run and commit a new version.
-
-    The first run starts from ``snapshot``.  Each run selects changes
-    ingested after the previous run's high-water mark, merges them (late
-    changes lose to newer applied ones), writes changes without an account
-    id to ``rejects``, and commits a new table version recording the highest
-    applied ``change_seq`` and the ingestion mark.  Readers see the previous
-    version until the commit.
+    """Apply the changes that arrived since the last run; return the new master.
+
+    The master is stored as the snapshot of the first run plus a log of
+    winning changes.  Each run takes the changes ingested after the previous
+    run's mark, keeps per account the one with the highest ``change_seq``,
+    writes those (and the changes without an account id, as rejects) under
+    its run id, records the run's ingestion mark and highest applied
+    ``change_seq``, and then commits the run.  Readers see a run only once
+    it is committed, and an older change never wins over a newer one, so
+    late or repeated changes are harmless.
     """
-    table = VersionedTable(spark, f"{table_root}/master")
-    previous = table.read()
-    meta = table.latest_meta()
-    mark = meta.get("ingested_through_micros")
-    if previous is None:
-        previous = master_state(snapshot)
+    log = change_log(spark, table_root)
+    try:
+        spark.read.parquet(f"{table_root}/snapshot")
+    except AnalysisException:
+        snapshot.select(*ACCOUNT_COLUMNS).write.parquet(f"{table_root}/snapshot")
+    last = log.last_committed()
+    run = 0 if last is None else last + 1
+    mark = None
+    if last is not None:
+        marks = spark.read.parquet(f"{table_root}/marks").where(F.col("run") <= last)
+        mark = marks.agg(F.max("through_micros")).first()[0]
     fresh = changes if mark is None else changes.where(F.unix_micros("ingested_at") > F.lit(mark))
     bounds = fresh.agg(
         F.max(F.unix_micros("ingested_at")).alias("through"),
         F.max(F.when(F.col("account_id").isNotNull(), F.col("change_seq"))).alias("seq"),
     ).first()
     if bounds.through is None:
-        return visible_accounts(previous)
-    version = (table.latest_version() or 0) + 1
+        return read_master(spark, table_root)
     fresh.where(F.col("account_id").isNull()).write.mode("overwrite").parquet(
-        f"{table_root}/rejects/run={version:010d}"
-    )
-    merged = merge_account_changes(previous, fresh)
-    max_seq = max(filter(None, [bounds.seq, meta.get("max_change_seq")]), default=None)
-    table.commit(
-        merged,
-        version,
-        {"ingested_through_micros": bounds.through, "max_change_seq": max_seq},
-    )
-    return visible_accounts(table.read(version))
+        f"{table_root}/rejects/run={run}"
+    )
+    winners = latest_changes(fresh).select("account_id", "change_seq", "op", "changed_at", *IMAGE_COLUMNS)
+    log.write_rows(winners, run)
+    spark.createDataFrame(
+        [(run, bounds.through, bounds.seq)], "run long, through_micros long, max_change_seq long"
+    ).write.mode("append").parquet(f"{table_root}/marks")
+    log.commit(run)
+    return read_master(spark, table_root)
 
 
 APPLY_ACCOUNT_CHANGES_SQL = """

@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.plans.accounts import ACCOUNT_COLUMNS, IMAGE_COLUMNS, applied_accounts
-from tablewright.operators.latest import first_per_key
-from tablewright.sources.batches import BatchOutput
+from tablewright.plans.accounts import IMAGE_COLUMNS, change_log, read_master
 from tablewright.streaming.common import run_stream
 
 CHANGE_FIELDS = ["change_seq", "op", "changed_at", *IMAGE_COLUMNS]
@@ -43,7 +41,7 @@ def start_account_upsert(
     ).outputMode("append")
     run_stream(rejects, f"{checkpoint}/rejects", available_now)
 
-    output = change_log_output(spark, table_root)
+    output = change_log(spark, table_root)
     latest = (
         stream.where(F.col("account_id").isNotNull())
         .groupBy("account_id")
@@ -55,19 +53,6 @@ def start_account_upsert(
     return run_stream(writer, f"{checkpoint}/upserts", available_now)
 
 
-def _newest_change(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, ["account_id"], [F.col("change_seq").desc()]).drop("batch")
-
-
-def change_log_output(spark: SparkSession, table_root: str) -> BatchOutput:
-    """The per-batch winning changes; readers keep each account's newest."""
-    return BatchOutput(spark, table_root, "log", _newest_change)
-
-
 def read_account_master(spark: SparkSession, table_root: str) -> DataFrame:
     """The account master: snapshot with the committed changes applied."""
-    snapshot = spark.read.parquet(f"{table_root}/snapshot")
-    log = change_log_output(spark, table_root).read()
-    if log is None:
-        return snapshot.select(*ACCOUNT_COLUMNS)
-    return applied_accounts(snapshot, log)
+    return read_master(spark, table_root)

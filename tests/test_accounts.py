@@ -148,3 +148,18 @@ def test_history_across_slices_matches_single_window(spark, monkeypatch, data_ro
     monkeypatch.setattr(acc, "HISTORY_SEQ_SLICE", 2)
     narrow = sorted(spark_rows(acc.account_history(snapshot, changes)), key=repr)
     assert narrow == wide
+
+
+def test_apply_job_in_two_runs_equals_one(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    snapshot = spark.read.parquet(f"{sf001}/accounts.parquet")
+    changes = spark.read.parquet(f"{sf001}/account_changes.parquet")
+    root = str(tmp_path / "master")
+    acc.apply_account_changes_job(spark, snapshot, changes.where(F.col("ingested_at") < "2026-04-01"), root)
+    two = acc.apply_account_changes_job(spark, snapshot, changes, root)
+    again = acc.apply_account_changes_job(spark, snapshot, changes, root)
+    want = sorted(spark_rows(acc.applied_accounts(snapshot, changes)))
+    assert sorted(spark_rows(two)) == want
+    assert sorted(spark_rows(again)) == want
+    assert spark.read.parquet(f"{root}/rejects").count() == changes.where("account_id IS NULL").count()
