@@ -21,7 +21,6 @@ from tablewright.plans.payments import current_states
 from tablewright.session import new_scratch_dir
 from tablewright.sources.scan import read_table
 from tablewright.sources.batches import BatchOutput
-from tablewright.sources.versions import VersionedTable
 
 ACCOUNT_COLUMNS = [
     "account_id", "account_ref", "name", "email", "phone", "country", "plan", "status",
@@ -688,6 +687,16 @@ WHERE a.status = 'closed' GROUP BY a.account_id
 """
 
 
+def _latest_account_versions(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("account_id").agg(F.max("batch").alias("batch"))
+    return rows.join(newest, ["account_id", "batch"], "left_semi").drop("batch")
+
+
+def history_output(spark: SparkSession, table_root: str) -> BatchOutput:
+    """Version rows per run; readers take each account's rows from its latest run."""
+    return BatchOutput(spark, table_root, "versions", _latest_account_versions)
+
+
 def account_history_job(
     spark: SparkSession,
     snapshot: DataFrame,
@@ -701,30 +710,38 @@ def account_history_job(
     ingested so far (up to ``until_micros`` since the epoch, when given).
     Later runs rebuild only the accounts touched by newly arrived changes -
     from the snapshot and all their changes, so late changes still fall into
-    ``change_seq`` order - and keep every other account's versions as they
-    are.  Each run commits a new table version with its ingestion mark.
+    ``change_seq`` order - and write just those accounts' versions under the
+    run's id.  Readers take each account's versions from its latest
+    committed run, so every other account keeps its versions untouched.
     """
-    table = VersionedTable(spark, table_root)
-    previous = table.read()
-    mark = table.latest_meta().get("ingested_through_micros")
+    out = history_output(spark, table_root)
+    last = out.last_committed()
+    mark = None
+    if last is not None:
+        marks = spark.read.parquet(f"{table_root}/marks").where(F.col("run") <= last)
+        mark = marks.agg(F.max("through_micros")).first()[0]
     arrived = changes
     if until_micros is not None:
         arrived = arrived.where(F.unix_micros("ingested_at") <= F.lit(until_micros))
     fresh = arrived if mark is None else arrived.where(F.unix_micros("ingested_at") > F.lit(mark))
     through = fresh.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
     if through is None:
-        return previous if previous is not None else account_history(snapshot, arrived)
-    if previous is None:
-        history = account_history(snapshot, arrived)
+        return out.read() if last is not None else account_history(snapshot, arrived)
+    run = 0 if last is None else last + 1
+    if last is None:
+        rebuilt = account_history(snapshot, arrived)
     else:
         touched = fresh.where(F.col("account_id").isNotNull()).select("account_id").distinct()
         rebuilt = account_history(
             snapshot.join(touched, "account_id", "left_semi"),
             arrived.join(touched, "account_id", "left_semi"),
         )
-        history = previous.join(touched, "account_id", "left_anti").unionByName(rebuilt)
-    version = table.commit(history, meta={"ingested_through_micros": through})
-    return table.read(version)
+    out.write_rows(rebuilt, run)
+    spark.createDataFrame([(run, through)], "run long, through_micros long").write.mode("append").parquet(
+        f"{table_root}/marks"
+    )
+    out.commit(run)
+    return out.read()
 
 
 def account_history_scd2_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
