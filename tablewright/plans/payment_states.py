@@ -94,7 +94,7 @@ def merge_payment_rows(spark: SparkSession, table_root: str, rows: DataFrame) ->
         merged = checkpointed(collapse_states_of_collapsed(stored.unionByName(arriving)))
     states_out.write_rows(merged, run)
     current_out.write_rows(current_from_states(merged), run)
-    states_out.commit(run)
+    states_out.commit(run, siblings=(current_out,))
     return current_out.read()
 
 
