@@ -1,4 +1,4 @@
-"""Learned models judged on held-out, later rows."""
+"""Learned models evaluated on held-out, later rows."""
 
 from __future__ import annotations
 
