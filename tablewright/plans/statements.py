@@ -456,3 +456,27 @@ def table_lineage_closure(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("hops").cast("int").alias("hops"),
         F.when(F.col("hops") == 1, F.col("n_statements")).otherwise(F.lit(0)).cast("long").alias("n_statements"),
     )
+
+
+def statement_cost_by_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Busy time per query shape and warehouse size, to rank the costliest shapes.
+
+    Statements are counted once; busy time is ``ended_at - started_at`` of
+    statements that ran.  Aggregated per (fingerprint, warehouse id) first,
+    then joined to the fixed warehouse table for its size.
+    """
+    st = statements_once(spark, base_dir).where(
+        F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
+    )
+    per_wh = st.groupBy(sql_fingerprint("statement_text").alias("fingerprint"), "warehouse_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum(_run_seconds()).alias("__busy")
+    )
+    sizes = read_table(spark, base_dir, "warehouses").select(
+        F.col("warehouse_id").alias("__wid"), F.col("size").alias("warehouse_size")
+    )
+    joined = per_wh.join(sizes, per_wh["warehouse_id"] == sizes["__wid"], "left")
+    return joined.groupBy("fingerprint", "warehouse_size").agg(
+        F.sum("__n").cast("long").alias("n_statements"),
+        F.sum("__busy").alias("busy_seconds"),
+        (F.sum("__busy") / F.sum("__n")).alias("avg_seconds"),
+    )

@@ -280,3 +280,16 @@ def test_heavy_hitters_bounds(spark, sf001):
             assert fp not in got
     for fp, est in got.items():
         assert abs(est - counts[fp]) <= 0.001 * n
+
+
+def test_statement_cost_by_fingerprint_matches_python(spark, sf001):
+    _, wh = duckdb_rows(sf001, "SELECT warehouse_id, size FROM warehouses")
+    size = dict(wh)
+    agg = defaultdict(lambda: [0, 0.0])
+    for r in _statements(sf001):
+        if r["started_at"] and r["ended_at"]:
+            a = agg[(_fingerprint(r["statement_text"]), size.get(r["warehouse_id"]))]
+            a[0] += 1
+            a[1] += (r["ended_at"] - r["started_at"]).total_seconds()
+    want = [(k[0], k[1], n, s, s / n) for k, (n, s) in agg.items()]
+    assert_same_rows(spark_rows(stm.statement_cost_by_fingerprint(spark, sf001)), want, "cost")
