@@ -744,3 +744,31 @@ def payment_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return steps.groupBy(utc_month("created_at").alias("month"), "method", "from_status", "to_status").agg(
         F.count(F.lit(1)).alias("n_transitions"), F.avg("__wait").alias("avg_seconds")
     )
+
+
+DAILY_ACTIVE_ACCOUNTS_BY_PLAN_SQL = f"""
+WITH {CURRENT_STATES_CTE},
+d AS (SELECT DISTINCT account_id, CAST(created_at AS DATE) AS day
+      FROM cur WHERE status = 'settled' AND account_id IS NOT NULL)
+SELECT d.day, a.plan, count(*) AS n_accounts
+FROM d LEFT JOIN accounts a ON a.account_id = d.account_id
+GROUP BY 1, 2
+"""
+
+
+def daily_active_accounts_by_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts with a settled payment per UTC day and account plan.
+
+    Payments are reduced to distinct (account, day) pairs before the join
+    to the accounts, so the join sees one row per active account and day;
+    accounts missing from the master fall in plan NULL.
+    """
+    active = (
+        _current(spark, base_dir)
+        .where((F.col("status") == "settled") & F.col("account_id").isNotNull())
+        .select("account_id", utc_date("created_at").alias("day"))
+        .distinct()
+    )
+    plans = read_table(spark, base_dir, "accounts").select(F.col("account_id").alias("__aid"), "plan")
+    joined = active.join(plans, active["account_id"] == plans["__aid"], "left")
+    return joined.groupBy("day", "plan").agg(F.count(F.lit(1)).alias("n_accounts"))

@@ -30,6 +30,7 @@ CASES = [
     (pay.top_accounts_per_country, pay.TOP_ACCOUNTS_PER_COUNTRY_SQL),
     (pay.table_profile, pay.TABLE_PROFILE_SQL),
     (pay.payment_status_transitions, pay.PAYMENT_STATUS_TRANSITIONS_SQL),
+    (pay.daily_active_accounts_by_plan, pay.DAILY_ACTIVE_ACCOUNTS_BY_PLAN_SQL),
 ]
 
 
