@@ -26,6 +26,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tablewright.llm.storage import stored
 from tablewright.llm.words import count_words
@@ -35,7 +36,7 @@ from tablewright.sources.scan import read_table
 CHUNKS = 4096
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     return count_words(texts)
 
