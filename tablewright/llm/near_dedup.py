@@ -3,9 +3,9 @@
 A document is the set of its distinct five-word shingles; two documents are linked
 when their sets have a Jaccard similarity of at least the threshold.  The steps:
 
-1. One pass over the texts takes 128 MinHash samples of each set.  They make 32 band
-   keys of four samples, and an odd sketch: each sample flips one of 512 bits, so the
-   XOR of two sketches has few bits set exactly when the samples mostly agree.
+1. One pass over the texts takes 1024 MinHash samples of each set.  The first 128 make 32
+   band keys of four samples.  All of them make an odd sketch: each flips one of 2048 bits,
+   so the XOR of two sketches has few bits set exactly when the samples mostly agree.
 2. Documents with equal sets form a class; only its smallest id goes on.
 3. In each band bucket every member is compared with the smallest one.  Odd sketches
    discard the pairs that are clearly too different, and the full shingle sets decide
@@ -42,9 +42,11 @@ from tablewright.llm.words import blocks, hash_shingles, mix
 from tablewright.operators.graph import connected_components
 from tablewright.sources.scan import read_table
 
-SAMPLES = 128
-BANDS = 32
-SKETCH_BITS = 512
+SAMPLES = 1024
+BANDS, BAND_SAMPLES = 32, 4
+SKETCH_BITS = 2048
+# Four standard deviations of the similarity that two sketches show when it is near 0.75.
+SLACK = 0.076
 WORDS = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 
 _RNG = np.random.default_rng(20)
@@ -82,7 +84,7 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
     """One 64-bit key for each band of each row."""
-    parts = samples.astype(np.uint64).reshape(len(samples), BANDS, -1)
+    parts = samples[:, : BANDS * BAND_SAMPLES].astype(np.uint64).reshape(len(samples), BANDS, -1)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), parts.shape[:2])
     for i in range(parts.shape[2]):
         keys = mix(keys + parts[:, :, i] * np.uint64(0x9E3779B97F4A7C15))
@@ -138,20 +140,22 @@ def shingle_sets(docs: DataFrame, shingle: int = 5) -> DataFrame:
 
 
 def _sketch(name: str) -> Column:
-    return F.struct(*WORDS).alias(name)
+    return F.struct("n_shingles", *WORDS).alias(name)
 
 
 def sketches_agree(a: str, b: str, threshold: float) -> Column:
     """Whether two odd sketches allow a similarity of ``threshold``.
 
     The expected number of differing bits at similarity J is n/2 (1 - exp(-4k(1 - J)/n))
-    for k samples and n bits.  The limit is that of a similarity 0.25 lower, more than
-    five standard deviations away.
+    for k samples and n bits; the limit is that of a similarity ``SLACK`` lower.  Sets whose
+    sizes alone rule the threshold out don't agree either.
     """
-    apart = 4 * SAMPLES * (1.25 - threshold) / SKETCH_BITS
+    apart = 4 * SAMPLES * (1 + SLACK - threshold) / SKETCH_BITS
     most = SKETCH_BITS / 2 * (1 - math.exp(-apart))
     bits = [F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in WORDS]
-    return reduce(lambda x, y: x + y, bits) <= F.lit(int(most))
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    possible = F.least(*sizes) >= F.greatest(*sizes) * F.lit(threshold - 1e-9)
+    return possible & (reduce(lambda x, y: x + y, bits) <= F.lit(int(most)))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
