@@ -210,13 +210,17 @@ def link_near_duplicates(
     placed = stored(placed, "placed-members")
     open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     open_ = placed.join(open_keys.where("x < y").select("key"), "key", "left_semi")
-    open_ = stored(open_.join(sketches, "doc_id"), "open-members")
-    left = open_.toDF("a", "key", "component_a", "sketch_a")
-    right = open_.toDF("b", "key", "component_b", "sketch_b")
+    keys_of = open_.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    open_ = stored(open_.join(keys_of, "doc_id").join(sketches, "doc_id"), "open-members")
+    left = open_.toDF("a", "key", "component_a", "keys_a", "sketch_a")
+    right = open_.toDF("b", "key", "component_b", "keys_b", "sketch_b")
+    # A pair that meets in several buckets is taken in the first of them.
     across = left.join(right, "key").where(
-        (F.col("component_a") < F.col("component_b")) & sketches_agree("sketch_a", "sketch_b", threshold)
+        (F.col("component_a") < F.col("component_b"))
+        & sketches_agree("sketch_a", "sketch_b", threshold)
+        & (F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key"))
     )
-    across = stored(across.select("a", "b").distinct(), "cross-pairs")
+    across = stored(across.select("a", "b"), "cross-pairs")
     more = stored(_confirmed(across, sets, percent), "cross-links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b").toDF("doc_id", "component")
