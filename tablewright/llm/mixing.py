@@ -112,7 +112,8 @@ def mix_sources(
         {"sent": F.col("size")},
     )
     shares = targets.select(F.col("source").alias("of"), "source_size", "target")
-    passes = F.greatest(F.lit(1), F.ceil(F.col("target") / F.col("source_size")).cast("int"))
+    # A source without words passes once.
+    passes = F.greatest(F.lit(1), F.ceil(F.try_divide("target", "source_size")).cast("int"))
     sent = F.col("pass") * F.col("source_size") + F.col("sent")
     entries = (
         queued.join(shares, F.col("source").eqNullSafe(F.col("of")))

@@ -3,8 +3,8 @@
 A document is the set of its distinct five-word shingles; two documents are linked
 when their sets have a Jaccard similarity of at least the threshold.  The steps:
 
-1. One pass over the texts takes 1024 MinHash samples of each set.  The first 128 make 32
-   band keys of four samples.  All of them make an odd sketch: each flips one of 2048 bits,
+1. One pass over the texts takes 2048 MinHash samples of each set.  The first 128 make 32
+   band keys of four samples.  All of them make an odd sketch: each flips one of 4096 bits,
    so the XOR of two sketches has few bits set exactly when the samples mostly agree.
 2. Documents with equal sets form a class; only its smallest id goes on.
 3. In each band bucket every member is compared with the smallest one.  Odd sketches
@@ -42,11 +42,11 @@ from tablewright.llm.words import blocks, hash_shingles, mix
 from tablewright.operators.graph import connected_components
 from tablewright.sources.scan import read_table
 
-SAMPLES = 1024
+SAMPLES = 2048
 BANDS, BAND_SAMPLES = 32, 4
-SKETCH_BITS = 2048
+SKETCH_BITS = 4096
 # Four standard deviations of the similarity that two sketches show when it is near 0.75.
-SLACK = 0.076
+SLACK = 0.054
 WORDS = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 
 _RNG = np.random.default_rng(20)
