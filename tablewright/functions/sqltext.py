@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A single-quoted SQL string literal; a doubled quote stays inside it.
-STRING_LITERAL = r"'(?:[^']|'')*'"
+# A single-quoted SQL string literal; a doubled quote stays inside it.  The possessive
+# quantifiers never backtrack, so a literal may have any length.
+STRING_LITERAL = r"'[^']*+(?:''[^']*+)*+'"
 # Literal or line comment, whichever starts first; group 1 is the literal.
-LITERAL_OR_COMMENT = r"('(?:[^']|'')*')|--[^\n]*"
+LITERAL_OR_COMMENT = rf"({STRING_LITERAL})|--[^\n]*+"
 # A named parameter marker such as :start_date.
 NAMED_MARKER = r":[A-Za-z_][A-Za-z0-9_]*"
 # A number not touching a letter, digit, underscore or dot.

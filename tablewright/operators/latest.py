@@ -21,11 +21,10 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def drop_repeated_rows(df: DataFrame) -> DataFrame:
+def drop_repeated_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows repeated exactly (re-deliveries that are full copies).
 
-    All columns are grouping keys of one hash aggregate with partial
-    aggregation before the shuffle; unlike keeping the first row per key,
-    no sort is needed.
+    Rows equal in ``keys`` must be copies.  Only the keys are compared, so columns that
+    a query does not use are neither read nor shuffled.
     """
-    return df.distinct()
+    return df.dropDuplicates(list(keys))

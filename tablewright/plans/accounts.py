@@ -219,7 +219,7 @@ def apply_account_changes_job(
     if last is not None:
         marks = spark.read.parquet(f"{table_root}/marks").where(F.col("run") <= last)
         mark = marks.agg(F.max("through_micros")).first()[0]
-    fresh = changes if mark is None else changes.where(F.unix_micros("ingested_at") > F.lit(mark))
+    fresh = changes if mark is None else changes.where(F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
     bounds = fresh.agg(
         F.max(F.unix_micros("ingested_at")).alias("through"),
         F.max(F.when(F.col("account_id").isNotNull(), F.col("change_seq"))).alias("seq"),
@@ -722,8 +722,8 @@ def account_history_job(
         mark = marks.agg(F.max("through_micros")).first()[0]
     arrived = changes
     if until_micros is not None:
-        arrived = arrived.where(F.unix_micros("ingested_at") <= F.lit(until_micros))
-    fresh = arrived if mark is None else arrived.where(F.unix_micros("ingested_at") > F.lit(mark))
+        arrived = arrived.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(until_micros)))
+    fresh = arrived if mark is None else arrived.where(F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
     through = fresh.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
     if through is None:
         return out.read() if last is not None else account_history(snapshot, arrived)

@@ -318,12 +318,16 @@ FROM events
 def scalar_exprs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upper-case type, date, floored value and JSON key ``k`` per event."""
     events = read_table(spark, base_dir, "events")
+    value = F.get_json_object("props", "$.k")
+    # Spark spells numbers anew; take the spelling in the text where it is the same number.
+    spelled = F.regexp_extract("props", r'"k"\s*+:\s*+(-?[0-9][0-9.eE+-]*+)', 1)
+    same = spelled.try_cast("double") == value.try_cast("double")
     return events.select(
         "event_id",
         F.upper("event_type").alias("event_type_upper"),
         F.to_date("ts").alias("event_date"),
         F.floor("value").cast("long").alias("value_floor"),
-        F.get_json_object("props", "$.k").alias("k"),
+        F.when(same, spelled).otherwise(value).alias("k"),
     )
 
 

@@ -46,10 +46,14 @@ RECORD_COLUMNS = [
     "status", "created_at", "rejected", "raw",
 ]
 
-_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-_CSV_LINE = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{6}}\z"
-# Split on commas outside quotes: an even number of quotes follows.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# The possessive quantifiers never backtrack, so a quoted field may have any length.
+_CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_CSV_LINE = rf"^{_CSV_FIELD}" + rf",{_CSV_FIELD}" * 6 + r"\z"
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# One object and nothing after it, once its strings are blanked.
+_JSON_OBJECT = r"^\s*+\{[^{}]*+(?:\{[^{}]*+\}[^{}]*+)*+\}\s*+\z"
+# The amount as it is spelled, with its quotes if it is a string.
+_JSON_AMOUNT = r'(?<!\\)"amount"\s*+:\s*+("[^"\\]*+"|[^\s,}"]++)'
 _INTEGER = r"^-?[0-9]+\z"
 _AMOUNT = r"^-?[0-9]+(?:\.[0-9]{1,2})?\z"
 _TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)Z?\z"
@@ -91,8 +95,8 @@ def _parse_timestamp(text: Column) -> tuple[Column, Column]:
 
 
 def _csv_text(i: int) -> Column:
-    """Text of CSV field ``i`` from ``__parts``: unquoted, empty as NULL."""
-    raw = F.get(F.col("__parts"), i)
+    """Text of CSV field ``i``: unquoted, empty as NULL."""
+    raw = F.regexp_extract("raw", _CSV_LINE, i + 1)
     inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
     value = F.when(raw.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(raw)
     return F.when(value != "", value)
@@ -126,23 +130,32 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     is_json = F.col("__fmt") == "json"
     staged = staged.withColumns(
         {
-            "__parts": F.when(is_csv, F.split("raw", _CSV_SPLIT, -1)),
             "__csv_ok": F.coalesce(F.col("raw").rlike(_CSV_LINE), F.lit(False)),
             "__j": F.when(
                 is_json,
                 F.from_json(
                     "raw",
                     JSON_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+                    {
+                        "mode": "PERMISSIVE",
+                        "columnNameOfCorruptRecord": "_corrupt_record",
+                        "allowSingleQuotes": "false",
+                    },
                 ),
             ),
         }
     )
-    json_ok = F.col("__j").isNotNull() & F.col("__j._corrupt_record").isNull()
+    one_object = F.regexp_replace("raw", _JSON_STRING, '""').rlike(_JSON_OBJECT)
+    json_ok = F.col("__j").isNotNull() & F.col("__j._corrupt_record").isNull() & one_object
     text_cols = {
         f"__t_{n}": F.when(is_csv, _csv_text(i)).when(is_json, F.col(f"__j.{n}").cast("string"))
         for i, n in enumerate(LANDED_FIELDS)
     }
+    # Spark would spell a large amount with an exponent and drop trailing zeros.
+    spelled = F.regexp_replace(F.regexp_extract("raw", _JSON_AMOUNT, 1), '^"|"$', "")
+    text_cols["__t_amount"] = F.when(is_csv, _csv_text(LANDED_FIELDS.index("amount"))).when(
+        is_json & F.col("__j.amount").isNotNull(), spelled
+    )
     text_cols["__shape_ok"] = F.when(is_csv, F.col("__csv_ok")).when(is_json, json_ok).otherwise(False)
     staged = staged.withColumns(text_cols)
     pid, ok_pid = _parse_integer(F.col("__t_payment_id"))
@@ -177,9 +190,10 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
 
 
 def first_landing(landing_lines: DataFrame) -> DataFrame:
-    """Lines of each file as first landed: a name landed again is one file."""
+    """Lines of each file as first landed, each once: a name landed again is one file."""
     first = landing_lines.groupBy("file_name").agg(F.min("landed_at").alias("__first"))
-    return landing_lines.join(first, "file_name").where(F.col("landed_at") == F.col("__first")).drop("__first")
+    lines = landing_lines.join(first, "file_name").where(F.col("landed_at") == F.col("__first"))
+    return lines.drop("__first").dropDuplicates(["file_name", "line_no"])
 
 
 # ------------------------------------------------------------ file loading
