@@ -118,7 +118,7 @@ def py_parse(file_name, line_no, line):
 def _first_landing_lines(base):
     _, rows = duckdb_rows(
         base,
-        "SELECT file_name, line_no, line FROM landing_lines l WHERE landed_at = "
+        "SELECT DISTINCT file_name, line_no, line FROM landing_lines l WHERE landed_at = "
         "(SELECT min(landed_at) FROM landing_lines m WHERE m.file_name = l.file_name)",
     )
     return rows
