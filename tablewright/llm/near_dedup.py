@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.storage import stored, without_ids
-from tablewright.llm.words import blocks, hash_shingles, mix
+from tablewright.llm.words import Block, blocks, hash_shingles, mix
 from tablewright.operators.graph import connected_components
 from tablewright.sources.scan import read_table
 
@@ -54,13 +54,10 @@ _FACTOR = _RNG.integers(0, 2**31, SAMPLES, np.uint32) * np.uint32(2) + np.uint32
 _SHIFT = _RNG.integers(0, 2**32, SAMPLES, np.uint32)
 
 
-def _shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Ids, sorted distinct shingle hashes and their bounds, block by block."""
-    for block in blocks(batch.column(1), lower=True):
-        hashes, first = hash_shingles(block, size)
-        sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
-        bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
-        yield batch.column(0)[block.rows.start : block.rows.stop], np.concatenate(sets), bounds
+def shingle_sets(block: Block, size: int) -> list[np.ndarray]:
+    """The sorted distinct shingle hashes of each text of a block."""
+    hashes, first = hash_shingles(block, size)
+    return [np.unique(hashes[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
 
 
 def min_hashes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -102,8 +99,11 @@ def signatures(docs: DataFrame, shingle: int = 5) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, shingles, bounds in _shingle_sets(batch, shingle):
-                size = np.diff(bounds)
+            for block in blocks(batch.column(1), lower=True):
+                ids = batch.column(0)[block.rows]
+                sets = shingle_sets(block, shingle)
+                size = np.array([len(s) for s in sets], np.int64)
+                shingles, bounds = np.concatenate(sets), np.concatenate([[0], np.cumsum(size)])
                 filled = size > 0
                 samples = min_hashes(shingles, bounds)
                 sketch = np.zeros((len(size), len(WORDS)), np.int64)
@@ -126,19 +126,6 @@ def signatures(docs: DataFrame, shingle: int = 5) -> DataFrame:
     return docs.mapInArrow(sign, f"{longs}, bands array<bigint>")
 
 
-def shingle_sets(docs: DataFrame, shingle: int = 5) -> DataFrame:
-    """The full shingle set of each row of ``doc_id, text``, as hashes."""
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, shingles, bounds in _shingle_sets(batch, shingle):
-                values = pa.array(shingles.view(np.int64))
-                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), values)
-                yield pa.RecordBatch.from_arrays([ids, lists], ["doc_id", "shingles"])
-
-    return docs.mapInArrow(collect, "doc_id bigint, shingles array<bigint>")
-
-
 def _sketch(name: str) -> Column:
     return F.struct("n_shingles", *WORDS).alias(name)
 
@@ -158,13 +145,26 @@ def sketches_agree(a: str, b: str, threshold: float) -> Column:
     return possible & (reduce(lambda x, y: x + y, bits) <= F.lit(int(most)))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-    of_a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("in_a"))
-    of_b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("in_b"))
-    shared = F.size(F.array_intersect("in_a", "in_b"))
-    union = F.size("in_a") + F.size("in_b") - shared
-    return pairs.join(of_a, "a").join(of_b, "b").where(100 * shared >= percent * union).select("a", "b")
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough.
+
+    The texts travel to the pairs, not their sets, which take several times the space.
+    """
+
+    def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
+        for block in blocks(column, lower=True):
+            yield from shingle_sets(block, shingle)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar = []
+            for x, y in zip(sets_of(batch["text_a"]), sets_of(batch["text_b"])):
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                similar.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
 def link_near_duplicates(
@@ -186,12 +186,11 @@ def link_near_duplicates(
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
     shared = stored(buckets.where("b < last").select("key", "b"), "band-buckets")
     members = stored(keys.join(shared, "key"), "band-members")
-    sketches = stored(
-        first.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select(
-            "doc_id", _sketch("sketch")
-        ),
-        "sketches",
-    )
+    # Most documents share no bucket and leave before the second join.
+    wanted = stored(members.select("doc_id").distinct(), "member-ids")
+    met = filled.drop("bands").join(wanted, "doc_id", "left_semi")
+    met = met.join(classes.withColumnRenamed("first_id", "doc_id"), [*same, "doc_id"], "left_semi")
+    sketches = stored(met.select("doc_id", _sketch("sketch")), "sketches")
     of_a = sketches.toDF("a", "sketch_a")
     of_b = sketches.toDF("b", "sketch_b")
     threshold = percent / 100
@@ -199,29 +198,33 @@ def link_near_duplicates(
     near = stars.join(of_a, "a").join(of_b, "b").where(sketches_agree("sketch_a", "sketch_b", threshold))
     candidates = stored(near.select("a", "b"), "star-pairs")
 
-    wanted = sketches.select("doc_id")
-    sets = stored(shingle_sets(texts.join(wanted, "doc_id", "left_semi"), shingle), "shingle-sets")
-    links = stored(_confirmed(candidates, sets, percent), "star-links")
+    full = stored(texts.join(wanted, "doc_id", "left_semi"), "member-texts")
+    links = stored(_confirmed(candidates, full, percent, shingle), "star-links")
 
     groups = connected_components(links, "a", "b").toDF("doc_id", "component")
     placed = members.join(groups, "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     placed = stored(placed, "placed-members")
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    open_ = placed.join(open_keys.where("x < y").select("key"), "key", "left_semi")
+    # Only members outside a bucket's largest component are compared with all the others.
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+    parts = parts.agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main"))
+    open_ = placed.join(parts.where("parts > 1"), "key").select(
+        "key", "doc_id", "component", (F.col("component") != F.col("main.component")).alias("outside")
+    )
     keys_of = open_.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     open_ = stored(open_.join(keys_of, "doc_id").join(sketches, "doc_id"), "open-members")
-    left = open_.toDF("a", "key", "component_a", "keys_a", "sketch_a")
-    right = open_.toDF("b", "key", "component_b", "keys_b", "sketch_b")
+    left = open_.where("outside").drop("outside").toDF("a", "key", "component_a", "keys_a", "sketch_a")
+    right = open_.toDF("b", "key", "component_b", "outside_b", "keys_b", "sketch_b")
     # A pair that meets in several buckets is taken in the first of them.
     across = left.join(right, "key").where(
-        (F.col("component_a") < F.col("component_b"))
+        (F.col("component_a") != F.col("component_b"))
+        & (~F.col("outside_b") | (F.col("component_a") < F.col("component_b")))
         & sketches_agree("sketch_a", "sketch_b", threshold)
         & (F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key"))
     )
     across = stored(across.select("a", "b"), "cross-pairs")
-    more = stored(_confirmed(across, sets, percent), "cross-links")
+    more = stored(_confirmed(across, full, percent, shingle), "cross-links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b").toDF("doc_id", "component")
 
