@@ -141,7 +141,8 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataF
         F.col("doc_id").alias("__mixed_id"),
         F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("__copy"),
     )
-    return docs.join(plan, docs[f"`{id_col}`"] == plan["__mixed_id"]).drop("__mixed_id", "__copy")
+    # Hashing the ids spares a sort of the texts, which would spill.
+    return docs.join(plan.hint("shuffle_hash"), docs[f"`{id_col}`"] == plan["__mixed_id"]).drop("__mixed_id", "__copy")
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
