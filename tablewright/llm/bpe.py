@@ -27,8 +27,8 @@ _UNUSUAL[0x80:0xC0] = False
 _UNUSUAL[0xC3:0xC9] = False
 _PIECES = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _LONGEST = 48
-_BLOCK_BYTES = 1 << 22
-_MAX_WORDS = 2_000_000
+_BLOCK_BYTES = 1 << 21
+_MAX_WORDS = 600_000
 _SLOTS = 1 << 20
 _SPREAD = 0x9E3779B97F4A7C15
 _NONE = np.iinfo(np.int64).max
