@@ -7,15 +7,25 @@ from pyspark.sql import DataFrame
 from tablewright.session import new_scratch_dir
 
 
+# Spark keeps shuffle files until the driver collects garbage, which may be long after their use.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet below ``spark.checkpoint.dir`` and read back.
 
     The lineage ends here: later jobs read the files, from any executor, instead
-    of repeating the work.
+    of repeating the work.  The shuffle files behind it are deleted once it is written.
     """
-    path = new_scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_scratch_dir(spark, label)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
