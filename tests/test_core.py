@@ -68,3 +68,27 @@ def test_window_analytic_across_days_matches_plain_window(spark, tmp_path):
         F.lag("event_type").over(w), F.max("value").over(w.rowsBetween(-2, 0)),
     )
     assert got == sorted(spark_rows(want), key=repr)
+
+
+def test_json_key_keeps_its_spelling_and_needs_one_object(spark, tmp_path):
+    # Made-up property texts, most of them broken on purpose.
+    cases = {
+        '{"k": 1.50}': "1.50",
+        '{"k":1e3, "other": {"k": 2}}': "1e3",
+        ' {"k":"a}]"} ': "a}]",
+        '{"k":1} junk': None,
+        '{"k":1}} junk': None,
+        '{"k":1}] junk': None,
+        '{"k":1}, {"k":2}': None,
+        '{"k":1}, "w":2': None,
+        "{'k':1}": None,
+        '{"k":1': None,
+        '{"other":1}': None,
+        "": None,
+        None: None,
+    }
+    rows = [(i, "2026-01-01 00:00:00", "view", 1.5, props) for i, props in enumerate(cases)]
+    events = spark.createDataFrame(rows, "event_id long, ts string, event_type string, value double, props string")
+    events.withColumn("ts", events["ts"].cast("timestamp")).write.parquet(f"{tmp_path}/events.parquet")
+    found = {r["event_id"]: r["k"] for r in core.scalar_exprs(spark, str(tmp_path)).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
