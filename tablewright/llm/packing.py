@@ -7,7 +7,8 @@ sequence.  It moves a document out, or exchanges one or two of its documents for
 smaller one elsewhere; every step fills a fuller sequence at the cost of the emptiest,
 so the sum of squared fills rises until the sequence is empty or nothing helps.
 Sequences that stay loosely filled are unpacked and packed again together, group by
-group, until one group holds them all.
+group, until one group holds them all or packing them again saves less than one
+sequence per group, as with many documents of just over half a sequence.
 
 Defined results
 ---------------
@@ -197,6 +198,8 @@ def pack(pieces: DataFrame, capacity: int = 4096, group_pieces: int = GROUP_PIEC
         return out
 
     done: DataFrame | None = None
+    # The loosely filled sequences so far, and how many there are.
+    loose, count = None, 0
     rest, turn = pieces, 0
     while True:
         groups = max(1, -(-rest.count() // group_pieces))
@@ -209,13 +212,22 @@ def pack(pieces: DataFrame, capacity: int = 4096, group_pieces: int = GROUP_PIEC
             .applyInPandas(place, f"{fields}, sequence_id bigint, offset bigint, __fill double"),
             "packed",
         )
-        last = groups == 1
-        full = packed if last else packed.where(F.col("__fill") >= LOOSE)
+        # Every sequence has one piece at its start.
+        filled, open_ = packed.where("offset = 0").agg(
+            F.count(F.when(F.col("__fill") >= LOOSE, 1)), F.count(F.when(F.col("__fill") < LOOSE, 1))
+        ).first()
+        saved = count - filled - open_
+        last = groups == 1 or (loose is not None and saved < groups)
+        if last:
+            full = packed if loose is None or saved >= 0 else loose
+        else:
+            full = packed.where(F.col("__fill") >= LOOSE)
         full = full.drop("__fill")
         done = full if done is None else done.unionByName(full)
         if last:
             return done
-        rest = packed.where(F.col("__fill") < LOOSE).drop("sequence_id", "offset", "__fill")
+        loose, count = packed.where(F.col("__fill") < LOOSE), open_
+        rest = loose.drop("sequence_id", "offset", "__fill")
         turn += 1
 
 

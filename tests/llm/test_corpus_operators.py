@@ -118,6 +118,18 @@ def test_local_search_improves_on_best_fit():
     assert bins.max() + 1 == 3 and np.bincount(bins, sizes).max() <= 10
 
 
+def test_packing_ends_when_pieces_leave_gaps(spark):
+    # No two pieces of 6 fit a sequence of 10, and the pieces of 4 fill only some of the gaps.
+    sizes = [6] * 300 + [4] * 50
+    pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(sizes)], "doc_id long, piece int, length long")
+    got = packing.pack(pieces, 10, group_pieces=64).collect()
+    assert sorted(r.doc_id for r in got) == list(range(350))
+    filled = Counter()
+    for r in got:
+        filled[r.sequence_id] += r.length
+    assert len(filled) == 300 and max(filled.values()) == 10
+
+
 def test_archives_round_trip(spark):
     # Made-up pages, some with line breaks that look like record borders.
     texts = ["", None, "a\r\n\r\nWARC/1.1\r\n\r\n", "é" * 5000, "x", "x", "x", ""]
