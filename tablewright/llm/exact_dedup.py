@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import stored, without_ids
+from tablewright.llm.storage import matched, stored, text_digest
 from tablewright.session import new_scratch_dir, unique_name
 from tablewright.sources.scan import read_table
 
@@ -67,11 +67,10 @@ def find_duplicates(
     stays for this text), ``group_size`` (rows of the batch with this text),
     ``kept``, ``text_sha256`` and ``rows_of_id`` (rows with the same id and text).
     """
-    text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     rows = stored(
         docs.select(
             F.col(f"`{id_col}`").cast("bigint").alias("doc_id"),
-            F.unhex(F.sha2(text, 256)).alias("digest"),
+            text_digest(text_col).alias("digest"),
         ),
         "digests",
     )
@@ -90,14 +89,14 @@ def find_duplicates(
     earlier = index.rows().where(F.col("batch") != batch)
     fresh = groups.join(earlier.select("digest"), "digest", "left_anti")
     index.append(fresh, batch)
-    seen = earlier.select("digest", F.col("keep_id").alias("earlier_id"))
+    seen = earlier.select("digest", F.col("keep_id").alias("earlier_id"), F.lit(True).alias("earlier"))
     # Stored so that both sides of the last join are shuffled for it alone, and
     # Spark can split the partition of a text that a third of the rows share.
     verdicts = stored(groups.join(seen, "digest", "left"), "digest-verdicts")
-    mine = F.col("earlier_id").isNull() & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    mine = F.col("earlier").isNull() & F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return rows.join(verdicts, "digest").select(
         "doc_id",
-        F.coalesce("earlier_id", "keep_id").alias("keep_id"),
+        F.when(F.col("earlier"), F.col("earlier_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         "group_size",
         mine.alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
@@ -110,14 +109,16 @@ def drop_duplicates(
 ) -> DataFrame:
     """The documents of a batch whose text is new, one row per text, all columns kept."""
     judged = stored(find_duplicates(docs, index, batch, id_col, text_col), "exact-judged")
-    left = without_ids(docs, judged.where(~F.col("kept")).select("doc_id").distinct(), id_col)
-    repeated = judged.where("kept AND rows_of_id > 1").select("doc_id").distinct()
+    marked = docs.withColumn("__text_digest", text_digest(text_col))
+    keys = [F.col(f"`{id_col}`").cast("bigint"), F.col("__text_digest")]
+    row = ["doc_id", F.unhex("text_sha256")]
+    left = matched(marked, judged.where(~F.col("kept")).select(*row).distinct(), keys, "left_anti")
+    repeated = judged.where("kept AND rows_of_id > 1").select(*row).distinct()
     if repeated.isEmpty():
-        return left
-    once = without_ids(left, repeated, id_col)
-    ids = repeated.toDF("__repeated_id")
-    again = left.join(ids, left[f"`{id_col}`"] == ids["__repeated_id"], "left_semi")
-    return once.unionByName(again.dropDuplicates([id_col]))
+        return left.drop("__text_digest")
+    once = matched(left, repeated, keys, "left_anti")
+    again = matched(left, repeated, keys, "left_semi").dropDuplicates([id_col, "__text_digest"])
+    return once.unionByName(again).drop("__text_digest")
 
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ Defined results
 * A document's size is its number of words; a null or empty text has size 0.  Such
   documents are taken, at no cost, as often as their source passes them.
 * Null is a source of its own.
-* Rows that share an id are one document with the words of all its rows and the
-  smallest of its sources.
+* In :func:`mix_sources` rows that share an id are one document with the words of all its
+  rows and the smallest of its sources; :func:`mixed_documents` takes them one by one.
 * An empty table gives an empty result.  Ties in finish time are broken by id.
 """
 
@@ -134,15 +134,24 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, all columns kept."""
-    mixed = mix_sources(docs, id_col=id_col, **options).where("copies > 0")
-    plan = mixed.select(
-        F.col("doc_id").alias("__mixed_id"),
+def mixed_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options
+) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, all columns kept.
+
+    Each row is a document of its own, whether or not its id is null or repeats; only rows
+    with the same id, text and source are taken together.
+    """
+    key = F.xxhash64(*(F.col(f"`{name}`") for name in (id_col, source_col, text_col)))
+    keyed = docs.withColumn("__mix_key", key)
+    mixed = mix_sources(keyed, id_col="__mix_key", text_col=text_col, source_col=source_col, **options)
+    plan = mixed.where("copies > 0").select(
+        F.col("doc_id").alias("__mixed_key"),
         F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("__copy"),
     )
-    # Hashing the ids spares a sort of the texts, which would spill.
-    return docs.join(plan.hint("shuffle_hash"), docs[f"`{id_col}`"] == plan["__mixed_id"]).drop("__mixed_id", "__copy")
+    # Hashing the keys spares a sort of the texts, which would spill.
+    taken = keyed.join(plan.hint("shuffle_hash"), keyed["__mix_key"] == plan["__mixed_key"])
+    return taken.drop("__mix_key", "__mixed_key", "__copy")
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:

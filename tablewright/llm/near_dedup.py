@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import stored, without_ids
+from tablewright.llm.storage import matched, stored
 from tablewright.llm.words import Block, blocks, hash_shingles, mix
 from tablewright.operators.graph import connected_components
 from tablewright.sources.scan import read_table
@@ -88,14 +88,13 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _chosen(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(
-        F.col(f"`{id_col}`").cast("bigint"), F.col(f"`{text_col}`").cast("string")
-    ).toDF("doc_id", "text")
+def _node(id_col: str, text_col: str) -> Column:
+    """A key of a row's id and text: ids alone may repeat or be null."""
+    return F.xxhash64(F.col(f"`{id_col}`").cast("bigint"), F.col(f"`{text_col}`").cast("string"))
 
 
 def signatures(docs: DataFrame, shingle: int = 5) -> DataFrame:
-    """Per row of ``doc_id, text``: set size, two sums that identify the set, sketch, bands."""
+    """Per row of ``node, text, doc_id``: set size, two sums that identify the set, sketch, bands."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +112,8 @@ def signatures(docs: DataFrame, shingle: int = 5) -> DataFrame:
                 total = np.concatenate([[0], np.cumsum(shingles)])[bounds].astype(np.uint64)
                 mixed = np.concatenate([[0], np.cumsum(mix(shingles))])[bounds].astype(np.uint64)
                 columns = {
-                    "doc_id": ids,
+                    "node": ids,
+                    "doc_id": batch.column(2)[block.rows],
                     "n_shingles": pa.array(size),
                     "set_a": pa.array(np.diff(total).view(np.int64)),
                     "set_b": pa.array(np.diff(mixed).view(np.int64)),
@@ -122,7 +122,7 @@ def signatures(docs: DataFrame, shingle: int = 5) -> DataFrame:
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    longs = ", ".join(f"{n} bigint" for n in ["doc_id", "n_shingles", "set_a", "set_b", *WORDS])
+    longs = ", ".join(f"{n} bigint" for n in ["node", "doc_id", "n_shingles", "set_a", "set_b", *WORDS])
     return docs.mapInArrow(sign, f"{longs}, bands array<bigint>")
 
 
@@ -175,45 +175,61 @@ def link_near_duplicates(
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest id of its group) and ``kept`` (whether it is that document).
     """
-    texts = _chosen(docs, id_col, text_col)
-    signed = stored(signatures(texts, shingle), "signatures")
+    return _linked(docs, percent, shingle, id_col, text_col).drop("node")
+
+
+def _linked(docs: DataFrame, percent: int, shingle: int, id_col: str, text_col: str) -> DataFrame:
+    """The groups with the ``node`` of each row, which tells rows of one id apart."""
+    texts = docs.select(_node(id_col, text_col).alias("node"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    named = docs.select(
+        _node(id_col, text_col).alias("node"),
+        F.col(f"`{text_col}`").cast("string").alias("text"),
+        F.col(f"`{id_col}`").cast("bigint").alias("doc_id"),
+    )
+    signed = stored(signatures(named, shingle), "signatures")
     same = ["set_a", "set_b", "n_shingles"]
     filled = signed.where("n_shingles > 0")
-    classes = stored(filled.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "set-classes")
-    first = filled.join(classes.withColumnRenamed("first_id", "doc_id"), [*same, "doc_id"], "left_semi")
-
-    keys = first.select("doc_id", F.explode("bands").alias("key"))
-    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
+    # The smallest id stands for its group, a null id only if there is no other.
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")).alias("first")
+    classes = filled.groupBy(*same).agg(smallest).select(*same, "first.doc_id", "first.node")
+    classes = stored(classes, "set-classes")
+    first = filled.join(classes, [*same, "node"], "left_semi")
+
+    keys = first.select("node", F.explode("bands").alias("key"))
+    buckets = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last"))
     shared = stored(buckets.where("b < last").select("key", "b"), "band-buckets")
-    members = stored(keys.join(shared, "key"), "band-members")
+    members = stored(keys.join(shared, "key").distinct(), "band-members")
     # Most documents share no bucket and leave before the second join.
-    wanted = stored(members.select("doc_id").distinct(), "member-ids")
-    met = filled.drop("bands").join(wanted, "doc_id", "left_semi")
-    met = met.join(classes.withColumnRenamed("first_id", "doc_id"), [*same, "doc_id"], "left_semi")
-    sketches = stored(met.select("doc_id", _sketch("sketch")), "sketches")
+    wanted = stored(members.select("node").distinct(), "member-ids")
+    met = filled.drop("bands").join(wanted, "node", "left_semi")
+    met = met.join(classes, [*same, "node"], "left_semi").dropDuplicates(["node"])
+    sketches = stored(met.select("node", _sketch("sketch")), "sketches")
     of_a = sketches.toDF("a", "sketch_a")
     of_b = sketches.toDF("b", "sketch_b")
     threshold = percent / 100
-    stars = members.where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
+    stars = members.where("node != b").select(F.col("node").alias("a"), "b").distinct()
     near = stars.join(of_a, "a").join(of_b, "b").where(sketches_agree("sketch_a", "sketch_b", threshold))
     candidates = stored(near.select("a", "b"), "star-pairs")
 
-    full = stored(texts.join(wanted, "doc_id", "left_semi"), "member-texts")
+    full = stored(texts.join(wanted, "node", "left_semi"), "member-texts")
+    if full.count() > wanted.count():
+        # Some rows share both id and text.
+        full = stored(full.dropDuplicates(["node"]), "member-texts")
     links = stored(_confirmed(candidates, full, percent, shingle), "star-links")
 
-    groups = connected_components(links, "a", "b").toDF("doc_id", "component")
-    placed = members.join(groups, "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    groups = connected_components(links, "a", "b").toDF("node", "component")
+    placed = members.join(groups, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component")
     )
     placed = stored(placed, "placed-members")
     # Only members outside a bucket's largest component are compared with all the others.
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
     parts = parts.agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main"))
     open_ = placed.join(parts.where("parts > 1"), "key").select(
-        "key", "doc_id", "component", (F.col("component") != F.col("main.component")).alias("outside")
+        "key", "node", "component", (F.col("component") != F.col("main.component")).alias("outside")
     )
-    keys_of = open_.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    open_ = stored(open_.join(keys_of, "doc_id").join(sketches, "doc_id"), "open-members")
+    keys_of = open_.groupBy("node").agg(F.collect_list("key").alias("keys"))
+    open_ = stored(open_.join(keys_of, "node").join(sketches, "node"), "open-members")
     left = open_.where("outside").drop("outside").toDF("a", "key", "component_a", "keys_a", "sketch_a")
     right = open_.toDF("b", "key", "component_b", "outside_b", "keys_b", "sketch_b")
     # A pair that meets in several buckets is taken in the first of them.
@@ -226,26 +242,36 @@ def link_near_duplicates(
     across = stored(across.select("a", "b"), "cross-pairs")
     more = stored(_confirmed(across, full, percent, shingle), "cross-links")
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), "a", "b").toDF("doc_id", "component")
-
-    named = classes.join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
-        *same, F.coalesce("component", "first_id").alias("component")
+        groups = connected_components(links.unionByName(more), "a", "b").toDF("node", "component")
+
+    linked = classes.join(groups, "node")
+    leaders = linked.groupBy("component").agg(smallest)
+    moved = linked.join(leaders, "component").select("node", "first")
+    named = classes.join(moved, "node", "left").select(
+        *same,
+        F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        F.coalesce("first.node", "node").alias("leader"),
     )
     # Stored so that Spark can split the partition of a set that very many rows share.
-    found = signed.select("doc_id", *same).join(stored(named, "named-classes"), same, "left")
-    component = F.coalesce("component", "doc_id")
+    found = signed.select("node", "doc_id", *same).join(stored(named, "named-classes"), same, "left")
+    alone = F.col("leader").isNull()
     return found.select(
+        "node",
         "doc_id",
         "n_shingles",
-        component.alias("component_id"),
-        F.col("doc_id").eqNullSafe(component).alias("kept"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        (alone | (F.col("node") == F.col("leader"))).alias("kept"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, percent: int = 75, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns kept."""
-    judged = stored(link_near_duplicates(docs, id_col=id_col, **options), "near-judged")
-    return without_ids(docs, judged.where(~F.col("kept")).select("doc_id").distinct(), id_col)
+    judged = stored(_linked(docs, percent, shingle, id_col, text_col), "near-judged")
+    dropped = judged.where(~F.col("kept")).select("doc_id", "node").distinct()
+    keys = [F.col(f"`{id_col}`").cast("bigint"), F.col("__node")]
+    return matched(docs.withColumn("__node", _node(id_col, text_col)), dropped, keys, "left_anti").drop("__node")
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ Defined results
 * Labels without a 0 or 1, or without their document, are ignored.  If the labels hold
   fewer than two classes, every document scores the share of good labels (1 without
   labels) and is kept.
-* Rows that share an id are scored one by one; in :func:`drop_low_quality` they go together.
+* Rows that share an id are scored, and kept or dropped, one by one; those that share the
+  text too are dropped together.
 * An empty table gives an empty result.
 """
 
@@ -31,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import stored, without_ids
+from tablewright.llm.storage import stored, text_digest, without_texts
 from tablewright.llm.words import blocks
 from tablewright.sources.scan import read_table
 
@@ -73,7 +74,8 @@ def _metadata(
 
 
 def view_features(docs: DataFrame) -> DataFrame:
-    """Per row of ``doc_id, text, lang, source, n_chars``: both views as 16-bit floats."""
+    """Per row of ``doc_id, text, lang, source, n_chars``: both views as 16-bit floats, and
+    the digest of the text."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +90,8 @@ def view_features(docs: DataFrame) -> DataFrame:
                 for view in (content, metadata):
                     rows = np.ascontiguousarray(view, np.float16)
                     columns.append(pa.array([r.tobytes() for r in rows], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "metadata"])
+                columns.append(part.column(5))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "metadata", "digest"])
 
     def bucket(name: str, count: int):
         return F.pmod(F.hash(F.coalesce(F.col(name).cast("string"), F.lit("\u0000"))), F.lit(count))
@@ -99,8 +102,9 @@ def view_features(docs: DataFrame) -> DataFrame:
         bucket("lang", _LANGS).alias("lang"),
         bucket("source", _SOURCES).alias("source"),
         F.coalesce(F.col("n_chars").cast("bigint"), F.lit(-1)).alias("n_chars"),
+        text_digest("text").alias("digest"),
     )
-    return coded.mapInArrow(extract, "doc_id bigint, content binary, metadata binary")
+    return coded.mapInArrow(extract, "doc_id bigint, content binary, metadata binary, digest binary")
 
 
 def _matrix(values) -> np.ndarray:
@@ -221,6 +225,11 @@ def score_quality(
     ``docs`` also has ``lang``, ``source`` and ``n_chars``.  Returns ``doc_id``, ``score``
     (probability of good quality) and ``kept``.
     """
+    return _judged(docs, labels, rounds, id_col, text_col).drop("digest")
+
+
+def _judged(docs: DataFrame, labels: DataFrame, rounds: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, ``score``, ``kept`` and the ``digest`` of the text, row by row."""
     chosen = docs.select(
         F.col(f"`{id_col}`").cast("bigint").alias("doc_id"),
         F.col(f"`{text_col}`").cast("string").alias("text"),
@@ -235,16 +244,19 @@ def score_quality(
         for batch in batches:
             if batch.num_rows:
                 score = model.score(batch.column(1).to_pylist(), batch.column(2).to_pylist())
-                columns = [batch.column(0), pa.array(score), pa.array(score >= model.threshold)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "kept"])
+                columns = [batch.column(0), pa.array(score), pa.array(score >= model.threshold), batch.column(3)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "kept", "digest"])
 
-    return features.mapInArrow(judge, "doc_id bigint, score double, kept boolean")
+    return features.mapInArrow(judge, "doc_id bigint, score double, kept boolean, digest binary")
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The documents that the classifier keeps, all columns kept."""
-    judged = stored(score_quality(docs, labels, id_col=id_col, **options), "quality-judged")
-    return without_ids(docs, judged.where(~F.col("kept")).select("doc_id").distinct(), id_col)
+    judged = stored(_judged(docs, labels, rounds, id_col, text_col), "quality-judged")
+    dropped = judged.where(~F.col("kept")).select("doc_id", "digest").distinct()
+    return without_texts(docs, dropped, id_col, text_col)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.session import new_scratch_dir
 
@@ -28,10 +32,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
-    """The rows of ``docs`` whose ``id_col`` is not in the one-column table ``dropped``.
+def text_digest(text_col: str) -> Column:
+    """SHA-256 of a text; null counts as the empty text."""
+    return F.unhex(F.sha2(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")), 256))
+
+
+def matched(docs: DataFrame, found: DataFrame, keys: list[Column], how: str) -> DataFrame:
+    """The rows of ``docs`` whose ``keys`` are in ``found`` (left_semi) or are not (left_anti).
+
+    ``found`` has one column for each key; null matches null.
+    """
+    names = [f"__found_{i}" for i in range(len(keys))]
+    same = reduce(and_, (key.eqNullSafe(F.col(name)) for key, name in zip(keys, names)))
+    return docs.join(found.toDF(*names), same, how)
+
+
+def without_texts(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` whose id and text digest are not in ``dropped``.
 
-    All columns of ``docs`` stay as they are, whatever their names.
+    Ids alone may repeat or be null.  All columns of ``docs`` stay as they are.
     """
-    ids = dropped.toDF("__dropped_id")
-    return docs.join(ids, docs[f"`{id_col}`"] == ids["__dropped_id"], "left_anti")
+    keys = [F.col(f"`{id_col}`").cast("bigint"), F.col("__text_digest")]
+    marked = docs.withColumn("__text_digest", text_digest(text_col))
+    return matched(marked, dropped, keys, "left_anti").drop("__text_digest")

@@ -53,6 +53,22 @@ def test_exact_duplicates_across_batches_and_reruns(spark, documents, no_documen
     assert out.count() == first and out.columns == twice.columns
 
 
+def test_rows_with_repeated_or_null_ids_are_told_apart(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(rng.choices("abcdefghijklmnop", k=60)) for _ in range(4))
+    near = a + " end"
+    fields = "doc_id long, text string, source string"
+    docs = spark.createDataFrame([(1, a, "x"), (2, a, "x"), (1, b, "x"), (None, c, "y"), (None, a, "y"), (None, d, "y")], fields)
+    index = _index(spark)
+    left = exact_dedup.drop_duplicates(docs, index, "a")
+    assert Counter(r.text for r in left.collect()) == Counter([a, b, c, d])
+    assert exact_dedup.drop_duplicates(docs, index, "b").count() == 0
+    docs = spark.createDataFrame([(1, near, "x"), (0, a, "x"), (1, b, "x"), (None, c, "y"), (None, near, "y"), (None, d, "y")], fields)
+    assert Counter(r.text for r in near_dedup.drop_near_duplicates(docs).collect()) == Counter([a, b, c, d])
+    docs = spark.createDataFrame([(1, a, "x"), (1, b, "x"), (None, c, "x"), (None, d, "x")], fields)
+    assert Counter(r.text for r in mixing.mixed_documents(docs).collect()) == Counter([a, b, c, d])
+
+
 def _shingles(text):
     words = [w.decode() for w in WORD.findall((text or "").encode())]
     words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words]
