@@ -109,8 +109,10 @@ def signatures(docs: DataFrame, shingle: int = 5) -> DataFrame:
                 sketch[filled] = odd_sketches(samples)
                 keys = pa.array(band_keys(samples).ravel())
                 ends = np.concatenate([[0], np.cumsum(BANDS * filled)]).astype(np.int32)
-                total = np.concatenate([[0], np.cumsum(shingles)])[bounds].astype(np.uint64)
-                mixed = np.concatenate([[0], np.cumsum(mix(shingles))])[bounds].astype(np.uint64)
+                # A plain 0 in front would turn the sums into floats, which round.
+                zero = np.zeros(1, np.uint64)
+                total = np.concatenate([zero, np.cumsum(shingles)])[bounds]
+                mixed = np.concatenate([zero, np.cumsum(mix(shingles))])[bounds]
                 columns = {
                     "node": ids,
                     "doc_id": batch.column(2)[block.rows],

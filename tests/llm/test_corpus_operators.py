@@ -88,6 +88,14 @@ def test_near_duplicates(documents, no_documents, rows):
     assert near_dedup.link_near_duplicates(no_documents).count() == 0
 
 
+def test_equal_shingle_sets_have_equal_sums(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abcdefghijklmnop", k=50)) for _ in range(30)]
+    table = [(i, t, i) for i, t in enumerate([texts[0], *texts[1:15], texts[0], *texts[15:], texts[0]])]
+    signed = near_dedup.signatures(spark.createDataFrame(table, "node long, text string, doc_id long").coalesce(1))
+    assert signed.select("set_a", "set_b", "n_shingles").distinct().count() == 30
+
+
 def test_mixed_sources(documents, no_documents, rows):
     got = {r.doc_id: r for r in mixing.mix_sources(documents).collect()}
     again = {r.doc_id: r for r in mixing.mix_sources(documents.repartition(5)).collect()}
