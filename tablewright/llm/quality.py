@@ -5,7 +5,8 @@ source, recorded size and page layout: lines, and shares of letters, digits, spa
 signs.  Each view has a logistic regression.  In every round both score all documents
 without a label, and the most confident verdicts of one view join the training rows of
 the other.  At the end each view is calibrated on labelled rows that neither learned
-from, and a small regression on the same rows weighs the two.
+from, and a small regression on the same rows weighs the two.  The threshold is the score
+that misjudges the least of both classes of those rows.
 
 The texts are read once; later steps read about 500 bytes of features a document.  The
 models are fitted on the driver, on at most ``MAX_LABELLED`` labelled rows and
@@ -38,8 +39,8 @@ from tablewright.sources.scan import read_table
 
 MAX_LABELLED = 20_000
 MAX_PSEUDO = 1_000
-# Share of good labelled documents that the threshold may reject.
-GOOD_LOSS = 0.002
+# A rejected share of the good documents costs this many times as much as a kept share of the bad.
+GOOD_WEIGHT = 10
 
 _PAIR_BINS = 192
 _PAIR_BIN = np.random.default_rng(5).integers(0, _PAIR_BINS, 65536).astype(np.int64)
@@ -174,6 +175,21 @@ def _confident(scores: DataFrame, view: str, good: int, bad: int) -> DataFrame:
     )
 
 
+def best_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
+    """The score from which documents are kept, at the least cost of errors in both classes.
+
+    One good label never weighs more than a quarter of all bad ones, so a single wrong label
+    can't let the bad documents through.
+    """
+    good, bad = np.sort(scores[truth == 1]), np.sort(scores[truth == 0])
+    weight = min(GOOD_WEIGHT, max(1, len(good) / 4))
+    cuts = np.unique(scores)
+    lost = np.searchsorted(good, cuts) / len(good)
+    passed = 1 - np.searchsorted(bad, cuts) / len(bad)
+    best = int((weight * lost + passed).argmin())
+    return float(cuts[max(0, best - 1) : best + 1].mean())
+
+
 def train_quality(features: DataFrame, labels: DataFrame, rounds: int = 2) -> QualityModel:
     """Co-train on ``labels`` (``doc_id``, ``quality``) and the unlabelled rows of ``features``."""
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
@@ -213,7 +229,7 @@ def train_quality(features: DataFrame, labels: DataFrame, rounds: int = 2) -> Qu
     combine = fit_logistic(np.column_stack(odds), truth, 0.1)
     model = QualityModel(views, calibration, combine, 0.5)
     scores = model.score(*(rows[name][held].tolist() for name in names))
-    model.threshold = min(0.5, float(np.quantile(scores[truth == 1], GOOD_LOSS)))
+    model.threshold = best_threshold(scores, truth)
     return model
 
 

@@ -227,6 +227,24 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert len(unlabelled) == 20 and all(r.kept for r in unlabelled)
 
 
+def test_threshold_ignores_one_wrong_label():
+    scores = np.concatenate([np.full(40, 0.99), [0.001], np.linspace(0.01, 0.6, 20)])
+    threshold = quality.best_threshold(scores, np.repeat([1, 0], [41, 20]))
+    assert 0.6 < threshold < 0.99
+
+
+def test_one_wrong_label_lets_no_bad_documents_through(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("documents", "labels"))
+    known = sorted((r.doc_id, r.quality) for r in labels.join(docs.select("doc_id"), "doc_id").collect())
+    good = [i for i, q in known if q == 1]
+    # Every fifth good label is held out for the threshold; one of them is made wrong here.
+    wrong = next(i for i, q in known if q == 0 and (sum(g < i for g in good) + 1) % 5 == 0)
+    spoilt = labels.withColumn("quality", F.when(F.col("doc_id") == wrong, 1).otherwise(F.col("quality")))
+    judged = {r.doc_id: r.kept for r in quality.score_quality(docs, spoilt).collect()}
+    assert np.mean([judged[i] for i, q in known if q == 0]) < 0.1
+    assert np.mean([judged[i] for i in good]) > 0.95
+
+
 def test_likelihood_prefers_real_word_order(spark):
     # Made-up language in which each word is followed by the next in a cycle.
     words = ["alpha", "beta", "gamma", "delta", "omega", "sigma", "theta", "kappa"]
