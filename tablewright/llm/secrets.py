@@ -1,7 +1,9 @@
 """Find secrets in documents and remove false positives with a random forest.
 
-A pattern proposes every long token that mixes letters and digits.  That finds keys and
-access tokens, but also identifiers, addresses and numbers.  A random forest trained on
+Two patterns propose values: whatever is assigned to a name such as ``password`` or
+``api_key``, of any length and with any characters, and elsewhere every token of 16 or more
+characters that mixes letters and digits.  That finds passwords, keys and access tokens, but
+also identifiers, addresses and numbers.  A random forest trained on
 labelled findings judges each proposal by its length, how its characters change from one
 kind to another, how much of it consists of common words, the document's path or source,
 and the words around it.
@@ -40,8 +42,18 @@ MAX_LABELLED = 20_000
 COMMON_WORDS = 5_000
 BUCKETS = 16
 
-# Sixteen or more token characters with at least one digit and one letter.
-_TOKEN = re.compile(r"(?<![\w+/=.@-])(?=[\w+/=.@-]*\d)(?=[\w+/=.@-]*[A-Za-z])[\w+/=.@-]{16,}", re.ASCII)
+# Token characters with at least one digit and one letter.  An equals sign only pads the end
+# of a token: elsewhere it parts a name from its value.
+_TOKEN = re.compile(r"(?<![\w+/.@-])(?=[\w+/.@-]*\d)(?=[\w+/.@-]*[A-Za-z])[\w+/.@-]{13,}(?:={1,3}(?![\w+/.@=-]))?", re.ASCII)
+_TOKEN_LENGTH = 16
+# A credential-like name and the value assigned to it: quoted, or up to the next space, quote
+# or parameter of a link.
+_ASSIGNED = re.compile(
+    r"""(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|credential|auth|key)[\w.-]{0,40}["'\]]{0,2}"""
+    r"""[ \t]{0,8}(?:=>|:=|[=:])[ \t]{0,8}"""
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)+)"|'(?P<single>(?:[^'\\\n]|\\.)+)'|(?P<bare>(?:(?!&[\w.-]+=)[^\s"'])+))""",
+    re.IGNORECASE,
+)
 _WORD = re.compile(r"[^\W\d_]+")
 _NEAR = 48
 
@@ -51,6 +63,25 @@ _NUMBERS = [
 _HASHED = ["path_bucket", "before_bucket", "after_bucket"]
 
 
+def proposed_spans(text: str) -> list[tuple[int, int]]:
+    """Where the proposed values of a text begin and end, in order."""
+    spans = []
+    for match in _ASSIGNED.finditer(text):
+        begin, end = match.span(match.lastgroup)
+        if match.lastgroup == "bare":
+            end = begin + len(text[begin:end].rstrip(",;)") or text[begin:end])
+        spans.append((begin, end))
+    assigned, at = len(spans), 0
+    for match in _TOKEN.finditer(text):
+        begin, end = match.span()
+        while at < assigned and spans[at][1] <= begin:
+            at += 1
+        # A token in an assigned value is part of that value.
+        if end - begin >= _TOKEN_LENGTH and (at == assigned or end <= spans[at][0]):
+            spans.append((begin, end))
+    return sorted(spans)
+
+
 def _kind(char: str) -> int:
     return 0 if char.isdigit() else 1 if char.islower() else 2 if char.isupper() else 3
 
@@ -80,7 +111,7 @@ def _described(value: str, before: str, after: str, common: frozenset[str]) -> l
         float(all(c in "0123456789abcdefABCDEF" for c in value)),
         -sum(n / size * math.log2(n / size) for n in counts.values()),
         _coverage(value, common),
-        float(bool(re.search(r"[=:]\s*[\"']?$", before))),
+        float(bool(re.search(r"[=:]>?\s*[\"']?$", before))),
         float(before.endswith(('"', "'")) and after.startswith(('"', "'"))),
     ]
 
@@ -108,14 +139,14 @@ def propose(
             found = []
             for doc_id, text, path in zip(*(batch.column(i) for i in range(3))):
                 text = text.as_py() or ""
-                for match in _TOKEN.finditer(text):
-                    begin, end = match.span()
+                for begin, end in proposed_spans(text):
+                    value = text[begin:end]
                     before, after = text[max(0, begin - _NEAR) : begin], text[end : end + _NEAR]
                     words = _WORD.findall(before.lower())
                     follow = _WORD.search(after.lower())
                     near = words[-1] if words else "", follow.group() if follow else ""
-                    numbers = _described(match.group(), before, after, common)
-                    found.append((doc_id.as_py(), begin, end, match.group(), path.as_py(), *near, *numbers))
+                    numbers = _described(value, before, after, common)
+                    found.append((doc_id.as_py(), begin, end, value, path.as_py(), *near, *numbers))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names)
 

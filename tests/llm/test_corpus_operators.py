@@ -258,6 +258,23 @@ def test_likelihood_prefers_real_word_order(spark):
     assert got[63].words == got[64].words == 0 and got[63].log_likelihood is None
 
 
+def test_assigned_values_are_proposed_whatever_they_hold():
+    # Made-up credentials.
+    cases = {
+        'password = "hunter2secret"': "hunter2secret",
+        "passphrase: correcthorsebatterystaple": "correcthorsebatterystaple",
+        "DB_PASSWORD='p$ss w!rd'": "p$ss w!rd",
+        "export API_KEY=9f86d081884c7d659a2f;": "9f86d081884c7d659a2f",
+        '{"apiToken": "x!"}': "x!",
+        "https://h/?token=ab!c&page=2": "ab!c",
+        "BUILD=9f86d081884c7d659a2f": "9f86d081884c7d659a2f",
+        "see QWxhZGRpbjpvcGVuIH1== there": "QWxhZGRpbjpvcGVuIH1==",
+    }
+    for text, value in cases.items():
+        assert [text[a:b] for a, b in secrets.proposed_spans(text)] == [value], text
+    assert secrets.proposed_spans("plain words, a short id4 and nothing else") == []
+
+
 def test_secret_filter(spark):
     # Made-up credentials and addresses.
     rng = random.Random(5)
