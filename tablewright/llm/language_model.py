@@ -9,9 +9,9 @@ The words counted most often over all documents are symbols of their own; the ot
 probability is that of its class of 32 times that within the class, so a prediction costs
 64 outputs instead of 1024.
 
-Every task trains on the documents it reads, one word in ``EVERY`` of each, starting from
-the same weights; the weights are then averaged in groups of bounded size, weighted by the
-words seen.  So the whole corpus takes part and nothing of it passes through the driver.
+Every task trains on the documents it reads, starting from the same weights; the weights are
+then averaged in groups of bounded size, weighted by the words seen.  Each round takes its
+share of the words of every document, and all rounds together take every word once.
 
 Defined results
 ---------------
@@ -40,7 +40,6 @@ SYMBOLS = CLASSES * WITHIN
 BORDER = SYMBOLS
 OFFSETS = (-2, -1, 1, 2)
 WIDTH, HIDDEN = 12, 24
-EVERY = 16
 MINIBATCH = 1024
 MERGE = 64
 
@@ -202,11 +201,11 @@ def train_language_model(texts: DataFrame, rounds: int = 2) -> LanguageModel:
         behind[SYMBOLS - ENDINGS + ending] = words
     flat = _first_weights()
     for turn in range(rounds):
-        flat = _averaged(_trained(texts, frequent, flat, turn * EVERY // rounds))
+        flat = _averaged(_trained(texts, frequent, flat, turn, rounds))
     return LanguageModel(frequent, np.log(behind), flat)
 
 
-def _trained(texts: DataFrame, frequent: np.ndarray, start: np.ndarray, offset: int) -> DataFrame:
+def _trained(texts: DataFrame, frequent: np.ndarray, start: np.ndarray, turn: int, rounds: int) -> DataFrame:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols_of, flat = Symbols(frequent), start.copy()
 
@@ -215,7 +214,7 @@ def _trained(texts: DataFrame, frequent: np.ndarray, start: np.ndarray, offset:
                 for block in blocks(batch.column(0)):
                     symbols = symbols_of.of(block)
                     place = np.arange(len(symbols)) - np.repeat(block.first[:-1], block.counts)
-                    chosen = np.flatnonzero(place % EVERY == offset)
+                    chosen = np.flatnonzero(place % rounds == turn)
                     yield _contexts(block, symbols, chosen), symbols[chosen]
 
         seen = train(flat, samples())

@@ -258,6 +258,14 @@ def test_likelihood_prefers_real_word_order(spark):
     assert got[63].words == got[64].words == 0 and got[63].log_likelihood is None
 
 
+def test_every_word_is_a_training_target(documents, rows):
+    texts, seen = documents.select("text"), 0
+    for turn in range(2):
+        start = language_model._first_weights()
+        seen += language_model._trained(texts, np.zeros(0, np.uint64), start, turn, 2).agg(F.sum("words")).first()[0]
+    assert seen == sum(len(WORD.findall((r.text or "").encode())) for r in rows)
+
+
 def test_assigned_values_are_proposed_whatever_they_hold():
     # Made-up credentials.
     cases = {
