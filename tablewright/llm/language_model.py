@@ -4,10 +4,11 @@ A small network predicts every word from the two words on each side of it.  The
 log-probabilities of all words, each given its neighbours, scores a document: text that
 reads like the corpus scores high, noise scores low.
 
-The words counted most often over all documents are symbols of their own; the others share
-64 symbols by their endings, each equally likely among the words of its symbol.  A symbol's
-probability is that of its class of 32 times that within the class, so a prediction costs
-64 outputs instead of 1024.
+Every word that occurs often enough is a symbol of its own.  The number of occurrences it
+takes rises with the square root of the corpus, so the vocabulary grows with the corpus, but
+more slowly.  The rare words share 64 symbols by their endings, each equally likely among the
+words of its symbol.  Symbols are the leaves of a tree with 32 branches at each node, and the
+network predicts the way from the root, so a prediction costs 32 outputs a level.
 
 Every task trains on the documents it reads, starting from the same weights; the weights are
 then averaged in groups of bounded size, weighted by the words seen.  Each round takes its
@@ -22,6 +23,7 @@ Defined results
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,34 +37,46 @@ from tablewright.llm.vocabulary import ENDINGS, word_counts, word_endings
 from tablewright.llm.words import Block, blocks, hash_words
 from tablewright.sources.scan import read_table
 
-CLASSES, WITHIN = 32, 32
-SYMBOLS = CLASSES * WITHIN
-BORDER = SYMBOLS
+BRANCHES = 32
+# A word has its own symbol from this many occurrences, or from sqrt(words of the corpus) / 200.
+LEAST_COUNT = 5
 OFFSETS = (-2, -1, 1, 2)
 WIDTH, HIDDEN = 12, 24
 MINIBATCH = 1024
+# Weights travel in slices of this many numbers, of which at most MERGE are averaged at once.
+SLICE = 1 << 18
 MERGE = 64
 
-_SHAPES = {
-    "embed": (SYMBOLS + 1, WIDTH),
-    "inner": (len(OFFSETS) * WIDTH + 1, HIDDEN),
-    "classes": (HIDDEN + 1, CLASSES),
-    "within": (CLASSES, HIDDEN + 1, WITHIN),
-}
-_SIZE = sum(int(np.prod(s)) for s in _SHAPES.values())
 
+def tree_levels(symbols: int) -> list[int]:
+    """The number of nodes on each level of the tree, from the root down."""
+    levels = [-(-symbols // BRANCHES)]
+    while levels[-1] > 1:
+        levels.append(-(-levels[-1] // BRANCHES))
+    return levels[::-1]
 
-def _unpacked(flat: np.ndarray) -> dict[str, np.ndarray]:
+
+def _shapes(symbols: int) -> dict[str, tuple[int, ...]]:
+    return {
+        # The last row stands for places beyond the ends of a text.
+        "embed": (symbols + 1, WIDTH),
+        "inner": (len(OFFSETS) * WIDTH + 1, HIDDEN),
+        "tree": (sum(tree_levels(symbols)), HIDDEN + 1, BRANCHES),
+    }
+
+
+def _unpacked(flat: np.ndarray, symbols: int) -> dict[str, np.ndarray]:
     out, at = {}, 0
-    for name, shape in _SHAPES.items():
+    for name, shape in _shapes(symbols).items():
         size = int(np.prod(shape))
         out[name] = flat[at : at + size].reshape(shape)
         at += size
     return out
 
 
-def _first_weights() -> np.ndarray:
-    return np.random.default_rng(3).normal(0, 0.1, _SIZE).astype(np.float32)
+def _first_weights(symbols: int) -> np.ndarray:
+    size = sum(int(np.prod(shape)) for shape in _shapes(symbols).values())
+    return np.random.default_rng(3).normal(0, 0.1, size).astype(np.float32)
 
 
 class Symbols:
@@ -71,25 +85,26 @@ class Symbols:
     def __init__(self, frequent: np.ndarray):
         self.order = np.argsort(frequent)
         self.hashes = frequent[self.order]
+        self.count = ENDINGS + len(frequent)
 
     def of(self, block: Block) -> np.ndarray:
-        out = SYMBOLS - ENDINGS + word_endings(block)
+        out = word_endings(block)
         hashes = hash_words(block)
         if len(self.hashes):
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             known = self.hashes[at] == hashes
-            out[known] = self.order[at[known]]
+            out[known] = ENDINGS + self.order[at[known]]
         return out
 
 
-def _contexts(block: Block, symbols: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The neighbours of the chosen words, ``BORDER`` beyond the ends of their text."""
+def _contexts(block: Block, symbols: np.ndarray, chosen: np.ndarray, border: int) -> np.ndarray:
+    """The neighbours of the chosen words, ``border`` beyond the ends of their text."""
     counts = block.counts
     text = np.searchsorted(block.first, chosen, "right") - 1
     low, high = block.first[text], block.first[text] + counts[text]
     near = chosen[:, None] + np.array(OFFSETS)
     inside = (near >= low[:, None]) & (near < high[:, None])
-    return np.where(inside, symbols[np.where(inside, near, 0)], BORDER)
+    return np.where(inside, symbols[np.where(inside, near, 0)], border)
 
 
 def _with_one(x: np.ndarray) -> np.ndarray:
@@ -106,78 +121,114 @@ def _hidden(w: dict[str, np.ndarray], near: np.ndarray) -> tuple[np.ndarray, np.
     return x, _with_one(np.tanh(x @ w["inner"]))
 
 
+def _way(symbols: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The node and the branch taken there for each of some symbols, level by level."""
+    levels, first = tree_levels(count), 0
+    below = BRANCHES ** len(levels)
+    for nodes in levels:
+        yield first + symbols // below, symbols // (below // BRANCHES) % BRANCHES
+        first += nodes
+        below //= BRANCHES
+
+
+def _runs(values: np.ndarray) -> list[tuple[int, int, int]]:
+    """Each value of a sorted array with the begin and end of its run."""
+    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    return list(zip(values[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(values)]))
+
+
+def _branch_probabilities(h: np.ndarray, tree: np.ndarray, runs: list[tuple[int, int, int]]) -> np.ndarray:
+    z = np.empty((len(h), BRANCHES), np.float32)
+    for node, a, b in runs:
+        np.matmul(h[a:b], tree[node], out=z[a:b])
+    return _softmax(z)
+
+
 def log_probabilities(w: dict[str, np.ndarray], near: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Log-probability of each symbol given its neighbours."""
-    out = np.empty(len(symbols), np.float32)
-    order = np.argsort(symbols // WITHIN, kind="stable")
+    out = np.zeros(len(symbols), np.float32)
+    # In order of their symbols, the words that pass a node are one run.
+    order = np.argsort(symbols, kind="stable")
     for part in np.array_split(order, max(1, len(order) // (8 * MINIBATCH))):
         _, h = _hidden(w, near[part])
-        kind, place = symbols[part] // WITHIN, symbols[part] % WITHIN
-        rows = np.arange(len(part))
-        outer = h @ w["classes"]
-        total = np.log(np.exp(outer).sum(1))
-        out[part] = outer[rows, kind] - total
-        # Words are in order of their class, so each class is one run.
-        for c in np.unique(kind):
-            run = slice(*np.searchsorted(kind, [c, c + 1]))
-            inner = h[run] @ w["within"][c]
-            picked = inner[np.arange(len(inner)), place[run]]
-            out[part[run]] += picked - np.log(np.exp(inner).sum(1))
+        for nodes, branch in _way(symbols[part], len(w["embed"]) - 1):
+            p = _branch_probabilities(h, w["tree"], _runs(nodes))
+            out[part] += np.log(np.maximum(p[np.arange(len(part)), branch], 1e-30))
     return out
 
 
-def _gradients(w: dict[str, np.ndarray], near: np.ndarray, symbols: np.ndarray) -> dict[str, np.ndarray]:
+def _learn(
+    w: dict[str, np.ndarray], squares: dict[str, np.ndarray], near: np.ndarray, symbols: np.ndarray, rate: float
+) -> None:
+    """One Adagrad step on words in order of their symbols.
+
+    A node or an embedding moves by the mean slope over the words that use it, so rare words
+    learn as fast as frequent ones.
+    """
+
+    def move(name: str, at, slope: np.ndarray) -> None:
+        total = squares[name][at] + slope * slope
+        squares[name][at] = total
+        w[name][at] -= rate * slope / np.sqrt(total)
+
     x, h = _hidden(w, near)
-    kind, place, rows = symbols // WITHIN, symbols % WITHIN, np.arange(len(symbols))
-    outer = _softmax(h @ w["classes"])
-    outer[rows, kind] -= 1
-    weights = w["within"][kind]
-    inner = _softmax(np.matmul(h[:, None], weights)[:, 0])
-    inner[rows, place] -= 1
-    back = outer @ w["classes"].T + np.matmul(weights, inner[:, :, None])[:, :, 0]
+    back = np.zeros_like(h)
+    for nodes, branch in _way(symbols, len(w["embed"]) - 1):
+        runs = _runs(nodes)
+        p = _branch_probabilities(h, w["tree"], runs)
+        p[np.arange(len(p)), branch] -= 1
+        for node, a, b in runs:
+            back[a:b] += p[a:b] @ w["tree"][node].T
+            move("tree", node, h[a:b].T @ p[a:b] / (b - a))
     back = (back * (1 - h * h))[:, :-1]
     into = (back @ w["inner"].T)[:, :-1].reshape(-1, WIDTH)
-    embed, within = np.zeros_like(w["embed"]), np.zeros_like(w["within"])
-    np.add.at(embed, near.ravel(), into)
-    for c in np.unique(kind):
-        of = kind == c
-        within[c] = h[of].T @ inner[of]
-    return {"embed": embed, "inner": x.T @ back, "classes": h.T @ outer, "within": within}
+    move("inner", slice(None), x.T @ back / len(x))
+    order = np.argsort(near.ravel(), kind="stable")
+    used, starts, times = np.unique(near.ravel()[order], return_index=True, return_counts=True)
+    move("embed", used, np.add.reduceat(into[order], starts) / times[:, None].astype(np.float32))
 
 
-def train(flat: np.ndarray, samples: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.1) -> int:
-    """Train ``flat`` in place on neighbours and symbols, by Adagrad; returns the words seen."""
-    w, squares, seen = _unpacked(flat), _unpacked(np.full_like(flat, 1e-2)), 0
+def train(
+    flat: np.ndarray, count: int, samples: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.1
+) -> int:
+    """Train ``flat`` in place on neighbours and symbols, of which there are ``count``; returns the words seen."""
+    w, squares, seen = _unpacked(flat, count), _unpacked(np.full_like(flat, 1e-2), count), 0
     for near, symbols in samples:
         mixed = np.random.default_rng(seen).permutation(len(symbols))
         for at in range(0, len(symbols), MINIBATCH):
             part = mixed[at : at + MINIBATCH]
-            for name, slope in _gradients(w, near[part], symbols[part]).items():
-                slope /= len(part)
-                squares[name] += slope * slope
-                w[name] -= rate * slope / np.sqrt(squares[name])
+            part = part[np.argsort(symbols[part], kind="stable")]
+            _learn(w, squares, near[part], symbols[part], rate)
         seen += len(symbols)
     return seen
 
 
-def _averaged(models: DataFrame) -> np.ndarray:
-    """Mean of the weights in ``models`` (``model``, ``words``, ``weights``), in groups of ``MERGE``."""
+_MODELS = "slice int, words bigint, weights binary"
+
+
+def _averaged(models: DataFrame, start: np.ndarray) -> np.ndarray:
+    """Mean of the weights in ``models``, slice by slice; ``start`` if there are none."""
 
     def merge(group: pa.Table) -> pa.Table:
         words = group["words"].to_numpy()
-        total = np.zeros(_SIZE)
+        total = 0.0
         for share, weights in zip(words / words.sum(), group["weights"]):
-            total += share * np.frombuffer(weights.as_buffer(), np.float32)
-        row = {"words": [int(words.sum())], "weights": [total.astype(np.float32).tobytes()]}
-        return pa.table(row, schema=pa.schema([("words", pa.int64()), ("weights", pa.binary())]))
-
+            total = total + share * np.frombuffer(weights.as_buffer(), np.float32)
+        row = {
+            "slice": pa.array([group["slice"][0].as_py()], pa.int32()),
+            "words": pa.array([int(words.sum())], pa.int64()),
+            "weights": pa.array([total.astype(np.float32).tobytes()], pa.binary()),
+        }
+        return pa.table(row)
+
+    slices = -(-len(start) // SLICE)
     models = stored(models, "window-models")
-    while (count := models.count()) > 1:
-        groups = -(-count // MERGE)
+    while (count := models.count()) > slices:
+        groups = -(-count // (slices * MERGE))
         dealt = models.withColumn("group", F.pmod(F.xxhash64("weights"), F.lit(groups)))
-        models = stored(dealt.groupBy("group").applyInArrow(merge, "words bigint, weights binary"), "window-models")
-    row = models.first()
-    return np.frombuffer(row["weights"], np.float32) if row else _first_weights()
+        models = stored(dealt.groupBy("slice", "group").applyInArrow(merge, _MODELS), "window-models")
+    rows = sorted(models.collect(), key=lambda r: r["slice"])
+    return np.concatenate([np.frombuffer(r["weights"], np.float32) for r in rows]) if rows else start
 
 
 @dataclass
@@ -190,18 +241,27 @@ class LanguageModel:
     weights: np.ndarray
 
 
+def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words with a symbol of their own, and the number of words behind each symbol."""
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    own = F.col("n") >= max(LEAST_COUNT, math.isqrt(total) // 200)
+    found = counts.where(own).orderBy(F.desc("n"), "hash").select("hash").toArrow()
+    frequent = found["hash"].to_numpy().view(np.uint64)
+    behind = np.ones(ENDINGS + len(frequent))
+    for ending, words in counts.where(~own).groupBy("ending").agg(F.count("*")).collect():
+        behind[ending] = words
+    return frequent, behind
+
+
 def train_language_model(texts: DataFrame, rounds: int = 2) -> LanguageModel:
     """Learn from all rows of a one-column table of texts."""
     counts = stored(word_counts(texts), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(SYMBOLS - ENDINGS).collect()
-    named = pa.array([r["word"] for r in top], pa.string())
-    frequent = np.concatenate([np.zeros(0, np.uint64), *(hash_words(b) for b in blocks(named))])
-    behind = np.ones(SYMBOLS)
-    for ending, words in counts.groupBy("ending").agg(F.count("*")).collect():
-        behind[SYMBOLS - ENDINGS + ending] = words
-    flat = _first_weights()
+    frequent, behind = frequent_words(counts)
+    flat = _first_weights(len(behind))
+    # Each task returns all weights, so it gets texts of about twice their size at least.
+    tasks = max(1, 6 * (counts.agg(F.sum("n")).first()[0] or 0) // (2 * flat.nbytes))
     for turn in range(rounds):
-        flat = _averaged(_trained(texts, frequent, flat, turn, rounds))
+        flat = _averaged(_trained(texts.coalesce(tasks), frequent, flat, turn, rounds), flat)
     return LanguageModel(frequent, np.log(behind), flat)
 
 
@@ -215,15 +275,15 @@ def _trained(texts: DataFrame, frequent: np.ndarray, start: np.ndarray, turn: in
                     symbols = symbols_of.of(block)
                     place = np.arange(len(symbols)) - np.repeat(block.first[:-1], block.counts)
                     chosen = np.flatnonzero(place % rounds == turn)
-                    yield _contexts(block, symbols, chosen), symbols[chosen]
+                    yield _contexts(block, symbols, chosen, symbols_of.count), symbols[chosen]
 
-        seen = train(flat, samples())
-        if seen:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([seen], pa.int64()), pa.array([flat.tobytes()], pa.binary())], ["words", "weights"]
-            )
+        seen = train(flat, symbols_of.count, samples())
+        for number in range(-(-len(flat) // SLICE) if seen else 0):
+            part = flat[number * SLICE : (number + 1) * SLICE].tobytes()
+            columns = [pa.array([number], pa.int32()), pa.array([seen], pa.int64()), pa.array([part], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["slice", "words", "weights"])
 
-    return texts.mapInArrow(learn, "words bigint, weights binary")
+    return texts.mapInArrow(learn, _MODELS)
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -238,11 +298,12 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     model = train_language_model(chosen.select("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols_of, w = Symbols(model.frequent), _unpacked(model.weights)
+        symbols_of = Symbols(model.frequent)
+        w = _unpacked(model.weights, symbols_of.count)
         for batch in batches:
             for block in blocks(batch.column(1)):
                 symbols = symbols_of.of(block)
-                near = _contexts(block, symbols, np.arange(len(symbols)))
+                near = _contexts(block, symbols, np.arange(len(symbols)), symbols_of.count)
                 logs = log_probabilities(w, near, symbols) - model.shared[symbols]
                 summed = np.concatenate([[0], np.cumsum(logs)])
                 total, words = np.diff(summed[block.first]), block.counts

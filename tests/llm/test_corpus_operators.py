@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from tablewright.llm import (
     exact_dedup, language_model, line_dedup, mixing, near_dedup, neighbours, packing, quality, secrets, warc,
 )
+from tablewright.llm.vocabulary import word_counts
 from tablewright.session import new_scratch_dir
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -261,11 +262,19 @@ def test_likelihood_prefers_real_word_order(spark):
 def test_every_word_is_a_training_target(documents, rows):
     texts, seen = documents.select("text"), 0
     for turn in range(2):
-        start = language_model._first_weights()
-        seen += language_model._trained(texts, np.zeros(0, np.uint64), start, turn, 2).agg(F.sum("words")).first()[0]
+        start = language_model._first_weights(64)
+        seen += language_model._trained(texts, np.zeros(0, np.uint64), start, turn, 2).where("slice = 0").agg(F.sum("words")).first()[0]
     assert seen == sum(len(WORD.findall((r.text or "").encode())) for r in rows)
 
 
+def test_vocabulary_grows_with_the_corpus(spark):
+    # Long words that differ only in the middle are counted apart.
+    words = [f"{'x' * 40}{i}{'y' * 5}" for i in range(3000)]
+    texts = spark.createDataFrame([(" ".join(words),)] * 5 + [("rare " + words[0],)], "text string")
+    frequent, behind = language_model.frequent_words(word_counts(texts))
+    assert len(set(frequent.tolist())) == 3000 and behind.sum() == 64 + 3000
+
+
 def test_assigned_values_are_proposed_whatever_they_hold():
     # Made-up credentials.
     cases = {
