@@ -47,6 +47,7 @@ HASHES = 4
 LEVELS = (1, 2, 4, 16)
 FILL = 0.3  # share of the bits set in the fullest column
 BLOCK_DOCS, BLOCK_TERMS = 1024, 1 << 18
+BATCH_DOCS = 2048  # texts that are split into terms at a time, which bounds a task's memory
 QUERY_TERMS = 1 << 16
 
 INDEX = (
@@ -83,8 +84,8 @@ def signature_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(as_terms(batch["text"], digits=True), size=16 << 20):
+        for batch in (b.slice(at, BATCH_DOCS) for b in batches for at in range(0, b.num_rows, BATCH_DOCS)):
+            for block in blocks(as_terms(batch["text"], digits=True), size=4 << 20):
                 hashes, first = hash_words(block), block.first.tolist()
                 found = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(first[:-1], first[1:])]
                 size = np.array([len(terms) for terms, _ in found])
