@@ -46,8 +46,8 @@ K = 20
 HASHES = 4
 LEVELS = (1, 2, 4, 16)
 FILL = 0.3  # share of the bits set in the fullest column
-BLOCK_DOCS, BLOCK_TERMS = 1024, 1 << 18
-BATCH_DOCS = 2048  # texts that are split into terms at a time, which bounds a task's memory
+BLOCK_DOCS, BLOCK_TERMS = 1024, 1 << 15
+BATCH_DOCS = 1024  # texts that are split into terms at a time, which bounds a task's memory
 QUERY_TERMS = 1 << 16
 
 INDEX = (
@@ -99,7 +99,7 @@ def signature_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     end = min(max(int(full), at + 1), at + BLOCK_DOCS)
                     mine = order[at:end]
                     terms = np.concatenate([found[i][0] for i in mine])
-                    counts = np.concatenate([found[i][1] for i in mine])
+                    counts = np.concatenate([found[i][1] for i in mine]).astype(np.uint32)
                     ends, lengths = np.cumsum(size[mine]), block.counts[mine]
                     n_rows, slices = signatures(terms, counts, ends)
                     parts = (ids[mine], known[mine], lengths, ends, terms, counts, slices)
@@ -200,7 +200,7 @@ class IndexBlock:
             return np.frombuffer(row[name], kind)
 
         self.ids, self.known, self.ends = column("ids", np.int64), column("known", bool), column("ends", np.int64)
-        self.terms, self.counts = column("terms", np.uint64), column("counts", np.int64)
+        self.terms, self.counts = column("terms", np.uint64), column("counts", np.uint32)
         self.m = 75 + 25 * column("lengths", np.int64) * n_docs // n_terms
         self.asked = terms
         slices = column("slices", np.uint8).reshape(row["n_rows"], -1)
