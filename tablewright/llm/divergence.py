@@ -100,11 +100,13 @@ def run_distance(p_runs: tuple[np.ndarray, np.ndarray], q_runs: tuple[np.ndarray
 def pair_distances(vocabulary: DataFrame, totals: dict[str, dict[str, int]]) -> DataFrame:
     """Distances between all sources of a language, each part of the vocabulary in its own task.
 
-    ``vocabulary`` has ``lang`` and ``counts``, the sources of a term with its count in each.
-    ``totals`` gives, by language and source, the sum of all counts and the size of the vocabulary.
+    ``vocabulary`` has ``lang`` and ``counts``, the sources of a term with its count in each, and
+    their sum ``lang_n``.  ``totals`` gives, by language and source, the sum of all counts and the
+    size of the vocabulary.
     """
-    runs = vocabulary.groupBy("lang", "counts").agg(F.count("*").alias("length"))
-    runs = runs.repartitionByRange("lang", "counts").sortWithinPartitions("lang", "counts")
+    runs = vocabulary.groupBy("lang", "lang_n", "counts").agg(F.count("*").alias("length"))
+    # The hash splits the many terms with equal sums; Spark samples these three keys, not the counts.
+    runs = runs.repartitionByRange("lang", "lang_n", F.xxhash64("counts")).sortWithinPartitions("lang", "counts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, str, str], int] = defaultdict(int)
@@ -192,7 +194,7 @@ def source_divergence(
 
     others = groups.select("lang", F.col("source").alias("item"))
     pairs = groups.select("lang", "source").join(others, "lang").where(F.col("source") != F.col("item"))
-    distances = pair_distances(vocabulary.select("lang", "counts"), dict(totals))
+    distances = pair_distances(vocabulary, dict(totals))
     pairs = pairs.join(distances, ["lang", "source", "item"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", zero).alias("value")
     )
