@@ -23,11 +23,10 @@ NAMED_MARKER = r":[A-Za-z_][A-Za-z0-9_]*"
 BARE_NUMBER = r"(?U)(?<![\w.])[0-9]+(?:\.[0-9]+)?(?![\w.])"
 # A parenthesised list holding only markers, commas and white space.
 MARKER_LIST = r"(?U)\([\s,?]*\?[\s,?]*\)"
+# A schema.table name, perhaps after IF NOT EXISTS; group 1 is the name.
+TABLE_NAME = r"(?:IF\s+NOT\s+EXISTS\s+)?([A-Za-z0-9_]+\.[A-Za-z0-9_]+)"
 # Keywords after which a schema.table name refers to a table.
-TABLE_REFERENCE = (
-    r"(?i)\b(?:FROM|JOIN|INTO|UPDATE|USING|TABLE)\s+(?:IF\s+NOT\s+EXISTS\s+)?"
-    r"([A-Za-z0-9_]+\.[A-Za-z0-9_]+)"
-)
+TABLE_REFERENCE = rf"(?i)\b(?:FROM|JOIN|INTO|UPDATE|USING|TABLE)\s+{TABLE_NAME}"
 # The table written by INSERT/MERGE (after INTO) or CREATE (after TABLE).
 WRITE_TARGET_INTO = r"(?i)\bINTO\s+([A-Za-z0-9_]+\.[A-Za-z0-9_]+)"
 WRITE_TARGET_TABLE = r"(?i)\bTABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?([A-Za-z0-9_]+\.[A-Za-z0-9_]+)"
