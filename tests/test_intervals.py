@@ -76,19 +76,19 @@ def test_overlapping_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == _pairs(rows)
 
 
-def test_concurrent_writes_of_the_log(spark, data_root):
-    base = f"{data_root}/sf0.1"
+def test_concurrent_writes_of_the_log(spark, sf001):
     keyword = {**dict.fromkeys(["INSERT", "MERGE", "COPY"], "INTO"), "CREATE": "TABLE", "UPDATE": "UPDATE", "DELETE": "FROM"}
+    # Writes in the log are short; a day longer, many of them overlap.
+    log = statements_once(spark, sf001).withColumn("ended_at", F.expr("ended_at + INTERVAL 1 DAY"))
     rows = []
-    for r in statements_once(spark, base).where("started_at < ended_at").collect():
+    for r in log.where("started_at < ended_at").collect():
         clean = re.sub(r"'(?:[^']|'')*'|--[^\n]*", " ? ", r.statement_text)
         name = r"\s+(?:IF\s+NOT\s+EXISTS\s+)?(\w+\.\w+)"
         found = re.search(rf"\b{keyword.get(r.statement_type, 'never')}{name}", clean, re.I | re.A)
         if found:
             rows.append((found[1].lower(), r.statement_id, r.started_at, r.ended_at))
-    got = write_conflicts.concurrent_table_writes(spark, base).withColumn(
+    got = write_conflicts.concurrent_writes(log).withColumn(
         "micros", F.round(F.col("overlap_seconds") * 1e6).cast("long")
     )
-    found = [tuple(r) for r in got.drop("overlap_seconds").collect()]
-    want = _pairs(rows)
+    found, want = [tuple(r) for r in got.drop("overlap_seconds").collect()], _pairs(rows)
     assert want and len(found) == len(set(found)) and set(found) == want
