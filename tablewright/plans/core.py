@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.jsontext import json_members
 from tablewright.operators.changes import delete_where, merge_upsert, update_where
 from tablewright.plans.sql import sql_params
 from tablewright.session import unique_name
@@ -315,33 +316,14 @@ FROM events
 """
 
 
-def _is_json_object(text: Column) -> Column:
-    """Whether ``text`` is one JSON object and nothing else.
-
-    Spark's parser stops at the end of the first value.  Text after the object breaks at
-    least one of two values around it: a member of an object, and an element of an array.
-    """
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "bad"}
-    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v struct<k: string>, bad string", options)
-    element = F.from_json(
-        F.concat(F.lit('{"v":['), text, F.lit("]}")), "v array<struct<k: string>>, bad string", options
-    )
-    return member["v"].isNotNull() & member["bad"].isNull() & element["bad"].isNull()
-
-
 def scalar_exprs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upper-case type, date, floored value and JSON key ``k`` per event."""
-    events = read_table(spark, base_dir, "events")
-    value = F.get_json_object("props", "$.k")
-    # Spark spells numbers anew; take the spelling in the text where it is the same number.
-    spelled = F.regexp_extract("props", r'"k"\s*+:\s*+(-?[0-9][0-9.eE+-]*+)', 1)
-    same = spelled.try_cast("double") == value.try_cast("double")
-    return events.select(
+    return read_table(spark, base_dir, "events").select(
         "event_id",
         F.upper("event_type").alias("event_type_upper"),
         F.to_date("ts").alias("event_date"),
         F.floor("value").cast("long").alias("value_floor"),
-        F.when(_is_json_object(F.col("props")), F.when(same, spelled).otherwise(value)).alias("k"),
+        json_members("props")["k"]["value"].alias("k"),
     )
 
 

@@ -10,13 +10,10 @@ instead of sorting one user or warehouse in a single task.
 
 from __future__ import annotations
 
-import json
-import re
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.jsontext import json_members
 from tablewright.functions.sqltext import referenced_tables, sql_fingerprint, write_target
 from tablewright.functions.time import (
     MICROS_PER_DAY,
@@ -243,50 +240,15 @@ def queue_wait_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-_NUMBER = re.compile(r'"\\u0001([^"]*)"')
-
-
-def _members(text: str | None) -> list[tuple[str, str | None]] | None:
-    """Names and values of a JSON object, numbers as they are spelled; None for anything else."""
-
-    def spelled(number: str) -> str:
-        return "\x01" + number
-
-    try:
-        found = json.loads(text or "", parse_int=spelled, parse_float=spelled, parse_constant=float)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(found, dict):
-        return None
-
-    def shown(value) -> str | None:
-        if isinstance(value, str):
-            return value.removeprefix("\x01")
-        if value is None:
-            return None
-        return _NUMBER.sub(r"\1", json.dumps(value, ensure_ascii=False, separators=(",", ":")))
-
-    return [(name, shown(value)) for name, value in found.items()]
-
-
 def parameter_pairs(statements: DataFrame) -> DataFrame:
     """(statement_id, user_name, param_name, param_value) per named parameter.
 
-    ``params`` must be a JSON object.  Values are text: strings without
-    quotes; numbers as they are spelled; booleans, arrays and objects in
-    compact JSON; JSON null gives NULL.  Spark's JSON functions spell numbers
-    anew, so Python parses the objects, in Arrow batches.
+    Statements whose ``params`` is not a JSON object have none.
     """
-
-    @F.arrow_udf("map<string,string>")
-    def members(params: pa.Array) -> pa.Array:
-        return pa.array([_members(p) for p in params.to_pylist()], pa.map_(pa.string(), pa.string()))
-
     given = statements.where(F.col("params").isNotNull())
-    staged = given.select("statement_id", "user_name", members("params").alias("__m"))
-    return staged.select(
-        "statement_id", "user_name", F.explode("__m").alias("param_name", "param_value")
-    )
+    staged = given.select("statement_id", "user_name", json_members("params").alias("__m"))
+    pairs = staged.select("statement_id", "user_name", F.explode("__m").alias("param_name", "__v"))
+    return pairs.select("statement_id", "user_name", "param_name", F.col("__v.value").alias("param_value"))
 
 
 def parameter_usage(spark: SparkSession, base_dir: str) -> DataFrame:

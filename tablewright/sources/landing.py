@@ -5,7 +5,7 @@ Each line is one record.  Parsing works on a DataFrame of raw lines
 (``file_name``, ``line_no``, ``line``), so the same rules serve files read
 from storage and lines already held in a table.
 
-Rules, applied in Spark expressions (no Python per row):
+Rules, applied in Spark expressions on the text of each field:
 
 * a trailing carriage return and a leading byte-order mark are dropped;
   blank lines and the CSV header are not records;
@@ -38,6 +38,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.jsontext import json_members
+
 # Columns of a landed payment record, in file order.
 LANDED_FIELDS = ["payment_id", "account_id", "amount", "currency", "method", "status", "created_at"]
 CSV_HEADER = ",".join(LANDED_FIELDS)
@@ -49,11 +51,6 @@ RECORD_COLUMNS = [
 # The possessive quantifiers never backtrack, so a quoted field may have any length.
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _CSV_LINE = rf"^{_CSV_FIELD}" + rf",{_CSV_FIELD}" * 6 + r"\z"
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# One object and nothing after it, once its strings are blanked.
-_JSON_OBJECT = r"^\s*+\{[^{}]*+(?:\{[^{}]*+\}[^{}]*+)*+\}\s*+\z"
-# The amount as it is spelled, with its quotes if it is a string.
-_JSON_AMOUNT = r'(?<!\\)"amount"\s*+:\s*+("[^"\\]*+"|[^\s,}"]++)'
 _INTEGER = r"^-?[0-9]+\z"
 _AMOUNT = r"^-?[0-9]+(?:\.[0-9]{1,2})?\z"
 _TIMESTAMP = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)Z?\z"
@@ -102,14 +99,6 @@ def _csv_text(i: int) -> Column:
     return F.when(value != "", value)
 
 
-# JSON records are read against this schema: ids must be JSON integers,
-# amount may be a number or a string, the rest are text.
-JSON_SCHEMA = (
-    "payment_id bigint, account_id bigint, amount string, currency string, method string, "
-    "status string, created_at string, _corrupt_record string"
-)
-
-
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
     """Parse raw landed lines into payment records with a reject flag.
 
@@ -131,31 +120,17 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     staged = staged.withColumns(
         {
             "__csv_ok": F.coalesce(F.col("raw").rlike(_CSV_LINE), F.lit(False)),
-            "__j": F.when(
-                is_json,
-                F.from_json(
-                    "raw",
-                    JSON_SCHEMA,
-                    {
-                        "mode": "PERMISSIVE",
-                        "columnNameOfCorruptRecord": "_corrupt_record",
-                        "allowSingleQuotes": "false",
-                    },
-                ),
-            ),
+            "__j": json_members(F.when(is_json, F.col("raw"))),
         }
     )
-    one_object = F.regexp_replace("raw", _JSON_STRING, '""').rlike(_JSON_OBJECT)
-    json_ok = F.col("__j").isNotNull() & F.col("__j._corrupt_record").isNull() & one_object
     text_cols = {
-        f"__t_{n}": F.when(is_csv, _csv_text(i)).when(is_json, F.col(f"__j.{n}").cast("string"))
+        f"__t_{n}": F.when(is_csv, _csv_text(i)).when(is_json, F.col("__j")[n]["value"])
         for i, n in enumerate(LANDED_FIELDS)
     }
-    # Spark would spell a large amount with an exponent and drop trailing zeros.
-    spelled = F.regexp_replace(F.regexp_extract("raw", _JSON_AMOUNT, 1), '^"|"$', "")
-    text_cols["__t_amount"] = F.when(is_csv, _csv_text(LANDED_FIELDS.index("amount"))).when(
-        is_json & F.col("__j.amount").isNotNull(), spelled
+    quoted_id = F.coalesce(F.col("__j")["payment_id"]["quoted"], F.lit(False)) | F.coalesce(
+        F.col("__j")["account_id"]["quoted"], F.lit(False)
     )
+    json_ok = F.col("__j").isNotNull() & ~quoted_id
     text_cols["__shape_ok"] = F.when(is_csv, F.col("__csv_ok")).when(is_json, json_ok).otherwise(False)
     staged = staged.withColumns(text_cols)
     pid, ok_pid = _parse_integer(F.col("__t_payment_id"))

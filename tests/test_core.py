@@ -82,6 +82,12 @@ def test_json_key_keeps_its_spelling_and_needs_one_object(spark, tmp_path):
         '{"k":1}, {"k":2}': None,
         '{"k":1}, "w":2': None,
         "{'k':1}": None,
+        '{"a":{"k":1.50},"k":1.5}': "1.5",
+        '{"a":{"k":2.0},"k":"2"}': "2",
+        '{"k":{"b":[1.0,true,null,"x"]}}': '{"b":[1.0,true,null,"x"]}',
+        '{"k":NaN}': None,
+        '{"k":1,"a":Infinity}': None,
+        '{"k":"a\\ud800b"}': "a\ufffdb",
         '{"k":1': None,
         '{"other":1}': None,
         "": None,

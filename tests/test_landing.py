@@ -212,3 +212,21 @@ def test_schema_evolution_append(spark, sf001):
     assert out.count() == payments.count() + good.count()
     assert out.where(F.col("source_file").isNull()).count() == payments.count()
     assert out.where(F.col("source_file").isNotNull() & F.col("ingested_at").isNotNull()).count() == 0
+
+
+def test_only_the_objects_own_keys_count(spark):
+    # Made-up records whose amounts and ids also stand in nested objects.
+    lines = {
+        '{"x":{"amount":5},"payment_id":1,"amount":12.50}': (1, Decimal("12.50")),
+        '{"payment_id":2,"amount":"3.10","a":{"b":{"c":[{"amount":"9"}]}}}': (2, Decimal("3.10")),
+        '{"payment_id":3,"x":{"amount":5}}': None,
+        '{"x":{"payment_id":4},"amount":5}': None,
+        '{"payment_id":5,"amount":NaN}': None,
+        '{"payment_id":6,"amount":1,"note":"\\ud800"}': (6, Decimal("1.00")),
+        '{"payment_id":7,"amount":1} {}': None,
+        '{"payment_id":8.0,"amount":1}': None,
+    }
+    rows = [("a.json", i, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = {r.raw: None if r.rejected else (r.payment_id, r.amount) for r in src.parse_landed_lines(df).collect()}
+    assert got == lines

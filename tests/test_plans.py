@@ -34,8 +34,9 @@ def test_no_cartesian_or_row_python(spark, sf001, query):
     plan = _plan(query(spark, sf001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan, bad
-    if query is not accounts.normalize_account_contacts:
-        assert "ArrowEvalPython" not in plan
+    # Spark can't compose accents and spells JSON numbers anew, so these read each text in Python, once.
+    in_python = (accounts.normalize_account_contacts, core.scalar_exprs, statements.parameter_usage)
+    assert plan.count("ArrowEvalPython") == (query in in_python)
 
 
 def test_flagship_pushes_filter_and_prunes_columns(spark, sf001):
