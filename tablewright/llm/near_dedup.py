@@ -7,10 +7,10 @@ when their sets have a Jaccard similarity of at least the threshold.  The steps:
    band keys of four samples.  All of them make an odd sketch: each flips one of 4096 bits,
    so the XOR of two sketches has few bits set exactly when the samples mostly agree.
 2. Documents with equal sets form a class; only its smallest id goes on.
-3. In each band bucket every member is compared with the smallest one.  Odd sketches
-   discard the pairs that are clearly too different, and the full shingle sets decide
-   the rest.  Connected components of these links join large groups of copies at the
-   cost of one comparison per member.
+3. Members of a band bucket are compared with one member of the largest group in their
+   buckets, over a few rounds in which groups grow.  Odd sketches discard the pairs that are
+   clearly too different, and the full shingle sets decide the rest.  Connected components of
+   these links join large groups of copies at the cost of a few comparisons per member.
 4. Buckets that still hold several components have their members compared across
    components, again by sketch first.  So every pair of a bucket is either in one
    component already or decided on the full sets.
@@ -29,7 +29,7 @@ Defined results
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -45,6 +45,7 @@ from tablewright.sources.scan import read_table
 SAMPLES = 2048
 BANDS, BAND_SAMPLES = 32, 4
 SKETCH_BITS = 4096
+STAR_ROUNDS = 4
 # Four standard deviations of the similarity that two sketches show when it is near 0.75.
 SLACK = 0.054
 WORDS = [f"s{i}" for i in range(SKETCH_BITS // 64)]
@@ -76,12 +77,12 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     bit = (mix(numbered) % np.uint64(SKETCH_BITS)).astype(np.int64)
     cells = bit + SKETCH_BITS * np.arange(len(samples))[:, None]
     odd = np.bincount(cells.ravel(), minlength=len(samples) * SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(len(samples), -1), axis=1).view(np.int64)
+    return np.packbits(odd.astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1).view(np.int64)
 
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
     """One 64-bit key for each band of each row."""
-    parts = samples[:, : BANDS * BAND_SAMPLES].astype(np.uint64).reshape(len(samples), BANDS, -1)
+    parts = samples[:, : BANDS * BAND_SAMPLES].astype(np.uint64).reshape(-1, BANDS, BAND_SAMPLES)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), parts.shape[:2])
     for i in range(parts.shape[2]):
         keys = mix(keys + parts[:, :, i] * np.uint64(0x9E3779B97F4A7C15))
@@ -169,6 +170,32 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle: int) -
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _star_links(members: DataFrame, linked_pairs: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that join most of the members of each bucket, at one comparison a member and round.
+
+    Each member outside the largest group of its buckets is compared with one member of that
+    group, another one each round, and joins the group if they are linked.
+    """
+    links, groups = None, members.select("node", F.col("node").alias("group")).distinct()
+    for turn in range(STAR_ROUNDS):
+        placed = stored(members.join(groups, "node"), "grouped-members")
+        sizes = placed.groupBy("key", "group").agg(
+            F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("b")
+        )
+        largest = sizes.groupBy("key").agg(F.max(F.struct("n", "group", "b")).alias("main"))
+        outside = placed.join(largest, "key").where(F.col("group") != F.col("main.group"))
+        pairs = outside.groupBy("node").agg(F.max("main").alias("main"))
+        pairs = stored(pairs.select(F.col("node").alias("a"), "main.b", "main.group"), "star-pairs")
+        found = linked_pairs(pairs.select("a", "b"))
+        links = found if links is None else links.unionByName(found)
+        if found.isEmpty():
+            break
+        moved = pairs.join(found, ["a", "b"], "left_semi").select(F.col("a").alias("node"), F.col("group").alias("to"))
+        groups = groups.join(moved, "node", "left").select("node", F.coalesce("to", "group").alias("group"))
+        groups = stored(groups, "star-groups")
+    return links
+
+
 def link_near_duplicates(
     docs: DataFrame, percent: int = 75, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -198,27 +225,27 @@ def _linked(docs: DataFrame, percent: int, shingle: int, id_col: str, text_col:
     first = filled.join(classes, [*same, "node"], "left_semi")
 
     keys = first.select("node", F.explode("bands").alias("key"))
-    buckets = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last"))
-    shared = stored(buckets.where("b < last").select("key", "b"), "band-buckets")
-    members = stored(keys.join(shared, "key").distinct(), "band-members")
+    buckets = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("last"))
+    shared = stored(buckets.where("least < last").select("key"), "band-buckets")
+    members = stored(keys.join(shared, "key", "left_semi").distinct(), "band-members")
     # Most documents share no bucket and leave before the second join.
     wanted = stored(members.select("node").distinct(), "member-ids")
     met = filled.drop("bands").join(wanted, "node", "left_semi")
     met = met.join(classes, [*same, "node"], "left_semi").dropDuplicates(["node"])
     sketches = stored(met.select("node", _sketch("sketch")), "sketches")
-    of_a = sketches.toDF("a", "sketch_a")
-    of_b = sketches.toDF("b", "sketch_b")
     threshold = percent / 100
-    stars = members.where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    near = stars.join(of_a, "a").join(of_b, "b").where(sketches_agree("sketch_a", "sketch_b", threshold))
-    candidates = stored(near.select("a", "b"), "star-pairs")
-
-    full = stored(texts.join(wanted, "node", "left_semi"), "member-texts")
+    # The texts are dealt by node at every size, not only once the ids are too many to broadcast.
+    full = stored(texts.join(wanted.hint("merge"), "node", "left_semi"), "member-texts")
     if full.count() > wanted.count():
         # Some rows share both id and text.
         full = stored(full.dropDuplicates(["node"]), "member-texts")
-    links = stored(_confirmed(candidates, full, percent, shingle), "star-links")
 
+    def linked_pairs(pairs: DataFrame, label: str) -> DataFrame:
+        near = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+        near = stored(near.where(sketches_agree("sketch_a", "sketch_b", threshold)).select("a", "b"), label)
+        return stored(_confirmed(near, full, percent, shingle), label)
+
+    links = _star_links(members, lambda pairs: linked_pairs(pairs, "star-links"))
     groups = connected_components(links, "a", "b").toDF("node", "component")
     placed = members.join(groups, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component")

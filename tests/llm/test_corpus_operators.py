@@ -89,6 +89,12 @@ def test_near_duplicates(documents, no_documents, rows):
     assert near_dedup.link_near_duplicates(no_documents).count() == 0
 
 
+def test_near_duplicates_of_texts_without_words(spark, no_documents):
+    rows = [(1, None, None, None, 0), (2, " \n", None, None, 0)]
+    docs = spark.createDataFrame(rows, no_documents.schema).repartition(2, "doc_id")
+    assert sorted(tuple(r) for r in near_dedup.link_near_duplicates(docs).collect()) == [(1, 0, 1, True), (2, 0, 2, True)]
+
+
 def test_equal_shingle_sets_have_equal_sums(spark):
     rng = random.Random(9)
     texts = [" ".join(rng.choices("abcdefghijklmnop", k=50)) for _ in range(30)]
