@@ -129,7 +129,8 @@ def _link_back(vectors: np.ndarray, edges: np.ndarray, nodes: np.ndarray) -> Non
     """Offer each node to its neighbours; those without room for it prune again."""
     degree = edges.shape[1]
     targets, sources = edges[nodes].ravel(), np.repeat(nodes, degree)
-    real = targets >= 0
+    # An edge that is already there must not be added again: searches would find its node twice.
+    real = (targets >= 0) & ~(edges[targets] == sources[:, None]).any(1)
     order = np.argsort(targets[real], kind="stable")
     targets, sources = targets[real][order], sources[real][order]
     unique, first, many = np.unique(targets, return_index=True, return_counts=True)
