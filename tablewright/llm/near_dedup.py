@@ -7,11 +7,13 @@ when their sets have a Jaccard similarity of at least the threshold.  The steps:
    band keys of four samples.  All of them make an odd sketch: each flips one of 4096 bits,
    so the XOR of two sketches has few bits set exactly when the samples mostly agree.
 2. Documents with equal sets form a class; only its smallest id goes on.
-3. In each band bucket every member is compared with the smallest one.  Odd sketches
-   discard the pairs that are clearly too different, and the full shingle sets decide
-   the rest.  Connected components of these links join large groups of copies at the
-   cost of one comparison per member.
-4. Buckets that still hold several components have their members compared across
+3. Every document is compared with the smallest one that it shares a band bucket with.
+   Odd sketches discard the pairs that are clearly too different, and the full shingle
+   sets decide the rest.  Connected components of these links join most of each large
+   group of copies at the cost of one comparison per member.
+4. In each bucket the members outside the component of its smallest member are compared
+   with that member in the same way.
+5. Buckets that still hold several components have their members compared across
    components, again by sketch first.  So every pair of a bucket is either in one
    component already or decided on the full sets.
 
@@ -169,6 +171,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle: int) -
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The bucket members ``key, node`` with their ``component``, themselves if they have no link."""
+    found = members.join(groups, "node", "left")
+    return stored(found.select("key", "node", F.coalesce("component", "node").alias("component")), "placed-members")
+
+
 def link_near_duplicates(
     docs: DataFrame, percent: int = 75, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -209,21 +217,29 @@ def _linked(docs: DataFrame, percent: int, shingle: int, id_col: str, text_col:
     of_a = sketches.toDF("a", "sketch_a")
     of_b = sketches.toDF("b", "sketch_b")
     threshold = percent / 100
-    stars = members.where("node != b").select(F.col("node").alias("a"), "b").distinct()
-    near = stars.join(of_a, "a").join(of_b, "b").where(sketches_agree("sketch_a", "sketch_b", threshold))
-    candidates = stored(near.select("a", "b"), "star-pairs")
+
+    def links_of(pairs: DataFrame, label: str) -> DataFrame:
+        """The pairs ``a, b`` whose sketches agree and whose full sets are similar enough."""
+        near = pairs.join(of_a, "a").join(of_b, "b").where(sketches_agree("sketch_a", "sketch_b", threshold))
+        near = stored(near.select("a", "b"), f"{label}-pairs")
+        return stored(_confirmed(near, full, percent, shingle), f"{label}-links")
 
     full = stored(texts.join(wanted, "node", "left_semi"), "member-texts")
     if full.count() > wanted.count():
         # Some rows share both id and text.
         full = stored(full.dropDuplicates(["node"]), "member-texts")
-    links = stored(_confirmed(candidates, full, percent, shingle), "star-links")
-
-    groups = connected_components(links, "a", "b").toDF("node", "component")
-    placed = members.join(groups, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component")
-    )
-    placed = stored(placed, "placed-members")
+    # One comparison a document joins most of each large group.
+    hubs = members.groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b")).where("a != b")
+    links = links_of(hubs, "hub")
+    placed = _placed(members, connected_components(links, "a", "b"))
+    # Documents still apart from the smallest member of a bucket are compared with that one.
+    smallest_member = F.min(F.struct("node", "component")).alias("hub")
+    mixed = placed.groupBy("key").agg(smallest_member, F.min("component").alias("c"), F.max("component").alias("d"))
+    apart = placed.join(mixed.where("c < d"), "key").where("component != hub.component")
+    stars = apart.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+    links = links.unionByName(links_of(stars, "star"))
+    groups = connected_components(links, "a", "b")
+    placed = _placed(members, groups)
     # Only members outside a bucket's largest component are compared with all the others.
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
     parts = parts.agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main"))
@@ -244,7 +260,7 @@ def _linked(docs: DataFrame, percent: int, shingle: int, id_col: str, text_col:
     across = stored(across.select("a", "b"), "cross-pairs")
     more = stored(_confirmed(across, full, percent, shingle), "cross-links")
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), "a", "b").toDF("node", "component")
+        groups = connected_components(links.unionByName(more), "a", "b")
 
     linked = classes.join(groups, "node")
     leaders = linked.groupBy("component").agg(smallest)
