@@ -39,7 +39,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import matched, stored
+from tablewright.llm.storage import matched, maybe_in, stored
 from tablewright.llm.words import Block, blocks, hash_shingles, mix
 from tablewright.operators.graph import connected_components
 from tablewright.sources.scan import read_table
@@ -224,7 +224,7 @@ def _linked(docs: DataFrame, percent: int, shingle: int, id_col: str, text_col:
         near = stored(near.select("a", "b"), f"{label}-pairs")
         return stored(_confirmed(near, full, percent, shingle), f"{label}-links")
 
-    full = stored(texts.join(wanted, "node", "left_semi"), "member-texts")
+    full = stored(maybe_in(texts, wanted, "node").join(wanted, "node", "left_semi"), "member-texts")
     if full.count() > wanted.count():
         # Some rows share both id and text.
         full = stored(full.dropDuplicates(["node"]), "member-texts")

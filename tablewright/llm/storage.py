@@ -13,6 +13,7 @@ from tablewright.session import new_scratch_dir
 
 # Spark keeps shuffle files until the driver collects garbage, which may be long after their use.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FILTER_BITS = 2**26
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -32,6 +33,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def maybe_in(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``found``; none of the others is lost.
+
+    A bitmap of ``FILTER_BITS`` hashes, 8 MB at any size of the data, goes to all tasks, so
+    wide rows can leave before a join shuffles them.
+    """
+    place = F.pmod(F.xxhash64(F.lit("bitmap"), F.col(key)), F.lit(FILTER_BITS)) + 1
+    bits = found.select(F.bitmap_bucket_number(place).alias("__part"), F.bitmap_bit_position(place).alias("bit"))
+    bits = bits.groupBy("__part").agg(F.bitmap_construct_agg("bit").alias("__bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("__bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.pmod(F.floor(byte / F.pow(F.lit(2), at % 8)), F.lit(2)) == 1
+    near = rows.withColumn("__part", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "__part")
+    return near.where(is_set).select(*(F.col(f"`{name}`") for name in rows.columns))
+
+
 def text_digest(text_col: str) -> Column:
     """SHA-256 of a text; null counts as the empty text."""
     return F.unhex(F.sha2(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")), 256))

@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from tablewright.llm import (
     exact_dedup, language_model, line_dedup, mixing, near_dedup, neighbours, packing, quality, secrets, warc,
 )
+from tablewright.llm.storage import maybe_in
 from tablewright.llm.vocabulary import word_counts
 from tablewright.session import new_scratch_dir
 
@@ -76,7 +77,7 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates(documents, no_documents, rows):
+def _near_groups(rows):
     sets = {r.doc_id: _shingles(r.text) for r in rows}
     group = {i: i for i in sets}
     for a in sets:
@@ -84,11 +85,37 @@ def test_near_duplicates(documents, no_documents, rows):
             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    want = {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
-    assert {r[0]: tuple(r[1:]) for r in near_dedup.link_near_duplicates(documents).collect()} == want
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+def test_near_duplicates(documents, no_documents, rows):
+    assert {r[0]: tuple(r[1:]) for r in near_dedup.link_near_duplicates(documents).collect()} == _near_groups(rows)
     assert near_dedup.link_near_duplicates(no_documents).count() == 0
 
 
+def test_near_duplicates_in_a_chain_of_edits(spark):
+    """Made-up texts that drift apart: neighbours are alike, the ends of the chain are not."""
+    rng = random.Random(6)
+    words = [str(n) for n in range(200)]
+    texts = []
+    for i in range(90):
+        words[(i * 67) % 200] = f"new{i}"
+        words[(i * 67 + 31) % 200] = f"more{i}"
+        texts.append(" ".join(words) if i % 30 else " ".join(rng.choices("abcdefghij", k=200)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = _near_groups(docs.collect())
+    assert max(Counter(w[1] for w in want.values()).values()) > 50
+    assert {r[0]: tuple(r[1:]) for r in near_dedup.link_near_duplicates(docs).collect()} == want
+
+
+def test_bitmap_filter_loses_no_match(spark):
+    rows = spark.range(100_000).toDF("key")
+    found = spark.range(0, 200_000, 200).toDF("key")
+    kept = maybe_in(rows, found, "key")
+    assert kept.join(found, "key").count() == 500 and kept.count() < 510
+    assert maybe_in(rows, found.limit(0), "key").count() == 0
+
+
 def test_near_duplicates_of_texts_without_words(spark, no_documents):
     rows = [(1, None, None, None, 0), (2, " \n", None, None, 0)]
     docs = spark.createDataFrame(rows, no_documents.schema).repartition(2, "doc_id")
@@ -178,12 +205,13 @@ def test_archives_round_trip(spark):
     assert warc.write_warc(pages.limit(0), new_scratch_dir(spark, "test-warc")).count() == 0
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("dims", [2, 8])
+def test_nearest_vectors(spark, dims):
     rng = np.random.default_rng(1)
-    vectors = rng.normal(size=(1500, 8)).astype(np.float32)
+    vectors = rng.normal(size=(1500, dims)).astype(np.float32)
     vectors[100:400] = vectors[0]
     data = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    data += [(2000, None), (2001, [0.0] * 8), (2002, [math.nan] * 8), (2003, [None] * 8)]
+    data += [(2000, None), (2001, [0.0] * dims), (2002, [math.nan] * dims), (2003, [None] * dims)]
     table = spark.createDataFrame(data, "vec_id long, embedding array<float>")
     index = neighbours.build_index(table, shard_vectors=500)
     got = defaultdict(dict)
@@ -193,7 +221,7 @@ def test_nearest_vectors(spark):
     for q in range(0, 1500, 100):
         apart = np.sqrt(((vectors.astype(float) - vectors[q].astype(float)) ** 2).sum(1))
         best = [i for i in np.lexsort((np.arange(1500), apart)) if i != q][:10]
-        assert sorted(got[q]) == list(range(1, 11))
+        assert sorted(got[q]) == list(range(1, 11)) and len({i for i, _ in got[q].values()}) == 10
         assert all(s == pytest.approx(apart[i], abs=1e-12) for i, s in got[q].values())
         hits += len({i for i, _ in got[q].values()} & set(best))
     assert hits >= 0.9 * 150 and set(got) == set(range(0, 1500, 100))
