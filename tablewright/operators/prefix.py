@@ -91,3 +91,24 @@ def running_sums(
     drop = [f"__v_{n}" for n in values] + [f"__l_{n}" for n in values]
     drop += [f"{n}_before" for n in values] + [f"__k_{c}" for c in keys]
     return out.drop(*drop)
+
+
+def earlier_max(
+    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], chunk_col: str, value: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the rows before this one in its group, NULL for the first.
+
+    Chunks keep a hot group parallel, as in :func:`running_sums`.
+    """
+    keys = [*group_cols, chunk_col]
+    staged = df.withColumn("__value", value)
+    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = staged.withColumn("__inside", F.max("__value").over(inside))
+    most = staged.groupBy(*keys).agg(F.max("__value").alias("__most"))
+    chunks = Window.partitionBy(*group_cols).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    carried = most.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.max("__most").over(chunks).alias("__carried"))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+    found = local.join(carried, same).withColumn(name, F.greatest("__inside", "__carried"))
+    return found.drop("__value", "__inside", "__carried", *[f"__k_{k}" for k in keys])
