@@ -28,13 +28,13 @@ from tablewright.sources.scan import read_table
 class DigestIndex:
     """The digests of all texts accepted so far, stored at ``path``.
 
-    Opening a folder that already holds an index continues it; ``buckets`` must
-    then be the number it was made with.
+    Opening a folder that already holds an index continues it, with the number of
+    buckets that it was made with.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = self._stored_buckets(path, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
         self.table = unique_name("digest_index")
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
@@ -42,6 +42,16 @@ class DigestIndex:
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
 
+    def _stored_buckets(self, path: str, buckets: int) -> int:
+        # Readers of the index skip folders whose name begins with an underscore.
+        layout = f"{path}/_layout"
+        row = self.spark.range(1).select(F.lit(buckets).alias("buckets"))
+        row.write.mode("ignore").parquet(layout)
+        found = self.spark.read.schema(row.schema).parquet(layout).first()
+        if found is None:  # an earlier run stopped before it had written the number
+            row.write.mode("append").parquet(layout)
+        return found[0] if found else buckets
+
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
