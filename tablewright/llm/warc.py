@@ -171,10 +171,11 @@ def write_warc(
     last_dir = new_scratch_dir(spark, "warc-payloads")
     last.where("rows > 1").select("sha1", "last").write.parquet(last_dir)
     revisits = sized.join(spark.read.parquet(last_dir), "sha1").where("page_id < last").select(
-        "page_id", F.col("last").alias("refers_to")
+        "page_id", F.col("sha1").alias("payload"), F.col("last").alias("refers_to")
     )
-    # Revisit notes are sorted in just before their page, so the payloads move only once.
-    notes = revisits.distinct().select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "refers_to")
+    # Revisit notes are sorted in just before their page, so the payloads move only once.  A note
+    # holds the digest of the payload it is for, as different pages may share an id.
+    notes = revisits.distinct().select("page_id", F.lit(None).cast("string").alias("url"), "payload", "refers_to")
     noted = rows.withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(notes)
     count = max(1, int(shards.agg(F.max("shard")).first()[0] or 0) + 1)
     dealt = noted.withColumn("cell", cell).join(F.broadcast(shards), "cell")
@@ -182,7 +183,7 @@ def write_warc(
     sorted_ = sorted_.repartition(count, "shard").sortWithinPartitions("shard", "page_id", "page", "url", "payload")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, note = None, (None, None)
+        shard, noted, notes = None, None, {}
         for batch in batches:
             for i in range(batch.num_rows):
                 number, page_id, page, url, payload, refers_to = (c[i].as_py() for c in batch.columns)
@@ -191,10 +192,12 @@ def write_warc(
                         shard.close()
                         yield _listed(shard)
                     shard = _Shard(folder, number, file_bytes, date)
+                if noted != page_id:
+                    noted, notes = page_id, {}
                 if not page:
-                    note = page_id, refers_to
+                    notes[payload] = refers_to
                     continue
-                shard.write(page_id, url, payload, note[1] if note[0] == page_id else None)
+                shard.write(page_id, url, payload, notes.get(hashlib.sha1(payload).digest()) if notes else None)
         if shard is not None:
             shard.close()
             yield _listed(shard)

@@ -55,6 +55,18 @@ def test_exact_duplicates_across_batches_and_reruns(spark, documents, no_documen
     assert out.count() == first and out.columns == twice.columns
 
 
+def test_index_reopened_with_another_number_of_buckets(spark, documents):
+    path = new_scratch_dir(spark, "test-index")
+    exact_dedup.drop_duplicates(documents, exact_dedup.DigestIndex(spark, path, 8), "a").count()
+    joins = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        index = exact_dedup.DigestIndex(spark, path, 4)
+        assert index.buckets == 8 and exact_dedup.drop_duplicates(documents, index, "b").count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joins)
+
+
 def test_rows_with_repeated_or_null_ids_are_told_apart(spark):
     rng = random.Random(8)
     a, b, c, d = (" ".join(rng.choices("abcdefghijklmnop", k=60)) for _ in range(4))
@@ -205,6 +217,14 @@ def test_archives_round_trip(spark):
     assert warc.write_warc(pages.limit(0), new_scratch_dir(spark, "test-warc")).count() == 0
 
 
+def test_archived_pages_that_share_an_id(spark):
+    pages = spark.createDataFrame([(1, "u", "a"), (1, "v", "b"), (2, "w", "a")], "page_id long, url string, html string")
+    folder = new_scratch_dir(spark, "test-warc")
+    got = warc.read_warc(warc.write_warc(pages, folder), folder).collect()
+    assert sorted((r.page_id, r.record_type, r.payload or b"") for r in got) == [
+        (1, "response", b"b"), (1, "revisit", b""), (2, "response", b"a")]
+
+
 @pytest.mark.parametrize("dims", [2, 8])
 def test_nearest_vectors(spark, dims):
     rng = np.random.default_rng(1)
