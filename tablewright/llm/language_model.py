@@ -7,8 +7,10 @@ reads like the corpus scores high, noise scores low.
 Every word that occurs often enough is a symbol of its own.  The number of occurrences it
 takes rises with the square root of the corpus, so the vocabulary grows with the corpus, but
 more slowly.  The rare words share 64 symbols by their endings, each equally likely among the
-words of its symbol.  Symbols are the leaves of a tree with 32 branches at each node, and the
-network predicts the way from the root, so a prediction costs 32 outputs a level.
+words of its symbol.  Symbols are numbered by frequency and put into groups of 1, 2, 4, 8 and so
+on.  The network predicts the group, then the way to the symbol down a binary tree over the group.
+So a prediction costs few outputs, fewest for frequent words, and all words of a step are worked
+on at once.
 
 Every task trains on the documents it reads, starting from the same weights; the weights are
 then averaged in groups of bounded size, weighted by the words seen.  Each round takes its
@@ -26,6 +28,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +40,6 @@ from tablewright.llm.vocabulary import ENDINGS, word_counts, word_endings
 from tablewright.llm.words import Block, blocks, hash_words
 from tablewright.sources.scan import read_table
 
-BRANCHES = 32
 # A word has its own symbol from this many occurrences, or from sqrt(words of the corpus) / 200.
 LEAST_COUNT = 5
 OFFSETS = (-2, -1, 1, 2)
@@ -48,12 +50,16 @@ SLICE = 1 << 18
 MERGE = 64
 
 
-def tree_levels(symbols: int) -> list[int]:
-    """The number of nodes on each level of the tree, from the root down."""
-    levels = [-(-symbols // BRANCHES)]
-    while levels[-1] > 1:
-        levels.append(-(-levels[-1] // BRANCHES))
-    return levels[::-1]
+@lru_cache
+def _node_starts(symbols: int) -> tuple[np.ndarray, int]:
+    """The first node of each group and depth, and the number of nodes."""
+    groups = symbols.bit_length()
+    starts, total = np.zeros((groups, groups), np.int64), 0
+    for group in range(groups):
+        for depth in range(group):
+            starts[group, depth] = total
+            total += min(1 << depth, (symbols >> (group - depth)) - (1 << depth) + 1)
+    return starts, total
 
 
 def _shapes(symbols: int) -> dict[str, tuple[int, ...]]:
@@ -61,7 +67,8 @@ def _shapes(symbols: int) -> dict[str, tuple[int, ...]]:
         # The last row stands for places beyond the ends of a text.
         "embed": (symbols + 1, WIDTH),
         "inner": (len(OFFSETS) * WIDTH + 1, HIDDEN),
-        "tree": (sum(tree_levels(symbols)), HIDDEN + 1, BRANCHES),
+        "groups": (HIDDEN + 1, symbols.bit_length()),
+        "nodes": (_node_starts(symbols)[1], HIDDEN + 1),
     }
 
 
@@ -117,43 +124,44 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def _hidden(w: dict[str, np.ndarray], near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    x = _with_one(w["embed"][near].reshape(len(near), -1))
+    x = _with_one(w["embed"].take(near, 0).reshape(len(near), -1))
     return x, _with_one(np.tanh(x @ w["inner"]))
 
 
-def _way(symbols: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The node and the branch taken there for each of some symbols, level by level."""
-    levels, first = tree_levels(count), 0
-    below = BRANCHES ** len(levels)
-    for nodes in levels:
-        yield first + symbols // below, symbols // (below // BRANCHES) % BRANCHES
-        first += nodes
-        below //= BRANCHES
+def _groups(symbols: np.ndarray) -> np.ndarray:
+    """Group ``g`` has the symbols from ``2**g - 1`` on, ``2**g`` of them or what is left."""
+    return np.frexp((symbols + 1).astype(np.float64))[1] - 1
 
 
-def _runs(values: np.ndarray) -> list[tuple[int, int, int]]:
-    """Each value of a sorted array with the begin and end of its run."""
-    starts = np.flatnonzero(np.diff(values, prepend=-1))
-    return list(zip(values[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(values)]))
+def _way(symbols: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes passed on the way to each of some sorted symbols, all of a depth together.
 
-
-def _branch_probabilities(h: np.ndarray, tree: np.ndarray, runs: list[tuple[int, int, int]]) -> np.ndarray:
-    z = np.empty((len(h), BRANCHES), np.float32)
-    for node, a, b in runs:
-        np.matmul(h[a:b], tree[node], out=z[a:b])
-    return _softmax(z)
+    Returns the index of the symbol, the node, the side taken there (0 or 1), and where each
+    depth begins and ends.  Equal nodes stand next to each other.
+    """
+    groups = _groups(symbols)
+    depths = int(groups[-1])
+    # Later symbols have longer ways, so those that reach a depth are the last ones.
+    first = np.searchsorted(groups, np.arange(depths), "right")
+    edges = np.concatenate([[0], np.cumsum(len(symbols) - first)])
+    depth = np.repeat(np.arange(depths), np.diff(edges))
+    at = np.arange(edges[-1]) - (edges[1:] - len(symbols))[depth]
+    left, place = groups[at] - depth, symbols[at] + 1
+    node = _node_starts(count)[0][groups[at], depth] + (place >> left) - (1 << depth)
+    return at, node, (place >> (left - 1)) & 1, edges
 
 
 def log_probabilities(w: dict[str, np.ndarray], near: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Log-probability of each symbol given its neighbours."""
     out = np.zeros(len(symbols), np.float32)
-    # In order of their symbols, the words that pass a node are one run.
     order = np.argsort(symbols, kind="stable")
-    for part in np.array_split(order, max(1, len(order) // (8 * MINIBATCH))):
+    for part in np.array_split(order, -(-len(order) // MINIBATCH)) if len(order) else []:
         _, h = _hidden(w, near[part])
-        for nodes, branch in _way(symbols[part], len(w["embed"]) - 1):
-            p = _branch_probabilities(h, w["tree"], _runs(nodes))
-            out[part] += np.log(np.maximum(p[np.arange(len(part)), branch], 1e-30))
+        p = _softmax(h @ w["groups"])[np.arange(len(part)), _groups(symbols[part])]
+        at, node, side, _ = _way(symbols[part], len(w["embed"]) - 1)
+        z = np.einsum("ij,ij->i", h.take(at, 0), w["nodes"].take(node, 0))
+        steps = np.logaddexp(0, np.where(side == 1, -z, z))
+        out[part] = np.log(np.maximum(p, 1e-30)) - np.bincount(at, steps, len(part))
     return out
 
 
@@ -166,33 +174,48 @@ def _learn(
     learn as fast as frequent ones.
     """
 
-    def move(name: str, at, slope: np.ndarray) -> None:
-        total = squares[name][at] + slope * slope
-        squares[name][at] = total
-        w[name][at] -= rate * slope / np.sqrt(total)
+    def move(name: str, slope: np.ndarray) -> None:
+        squares[name] += slope * slope
+        w[name] -= rate * slope / np.sqrt(squares[name])
+
+    def move_rows(name: str, rows: np.ndarray, slopes: np.ndarray) -> None:
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        times = np.diff(starts, append=len(rows)).astype(np.float32)
+        rows, slopes = rows[starts], np.add.reduceat(slopes, starts)
+        # A row has one step width, from the mean square of its slopes.
+        mean = np.einsum("ij,ij->i", slopes, slopes) / (times * times * slopes.shape[1])
+        total = squares[name][rows] + mean
+        squares[name][rows] = total
+        slopes *= (rate / (times * np.sqrt(total)))[:, None]
+        w[name][rows] = w[name].take(rows, 0) - slopes
 
     x, h = _hidden(w, near)
-    back = np.zeros_like(h)
-    for nodes, branch in _way(symbols, len(w["embed"]) - 1):
-        runs = _runs(nodes)
-        p = _branch_probabilities(h, w["tree"], runs)
-        p[np.arange(len(p)), branch] -= 1
-        for node, a, b in runs:
-            back[a:b] += p[a:b] @ w["tree"][node].T
-            move("tree", node, h[a:b].T @ p[a:b] / (b - a))
+    p = _softmax(h @ w["groups"])
+    p[np.arange(len(p)), _groups(symbols)] -= 1
+    back = p @ w["groups"].T
+    move("groups", h.T @ p / len(p))
+    at, node, side, edges = _way(symbols, len(w["embed"]) - 1)
+    if len(at):
+        into, nodes = h.take(at, 0), w["nodes"].take(node, 0)
+        miss = (0.5 + 0.5 * np.tanh(0.5 * np.einsum("ij,ij->i", into, nodes)) - side).astype(np.float32)[:, None]
+        nodes *= miss
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            back[len(back) - (b - a) :] += nodes[a:b]
+        into *= miss
+        move_rows("nodes", node, into)
     back = (back * (1 - h * h))[:, :-1]
     into = (back @ w["inner"].T)[:, :-1].reshape(-1, WIDTH)
-    move("inner", slice(None), x.T @ back / len(x))
-    order = np.argsort(near.ravel(), kind="stable")
-    used, starts, times = np.unique(near.ravel()[order], return_index=True, return_counts=True)
-    move("embed", used, np.add.reduceat(into[order], starts) / times[:, None].astype(np.float32))
+    move("inner", x.T @ back / len(x))
+    order = np.argsort(near.ravel())
+    move_rows("embed", near.ravel()[order], into.take(order, 0))
 
 
 def train(
     flat: np.ndarray, count: int, samples: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.1
 ) -> int:
     """Train ``flat`` in place on neighbours and symbols, of which there are ``count``; returns the words seen."""
-    w, squares, seen = _unpacked(flat, count), _unpacked(np.full_like(flat, 1e-2), count), 0
+    w, seen = _unpacked(flat, count), 0
+    squares = {k: np.full(len(v) if k in ("embed", "nodes") else v.shape, 1e-2, np.float32) for k, v in w.items()}
     for near, symbols in samples:
         mixed = np.random.default_rng(seen).permutation(len(symbols))
         for at in range(0, len(symbols), MINIBATCH):

@@ -313,6 +313,21 @@ def test_likelihood_prefers_real_word_order(spark):
     assert got[63].words == got[64].words == 0 and got[63].log_likelihood is None
 
 
+def test_steps_to_a_symbol_grow_with_the_logarithm_of_its_rank():
+    count = 1000
+    symbols = np.arange(count)
+    at, node, side, _ = language_model._way(symbols, count)
+    assert np.bincount(at, minlength=count).tolist() == [(s + 1).bit_length() - 1 for s in range(count)]
+    assert len(set(zip(node.tolist(), side.tolist()))) >= count - 10 and np.all(np.unique(node) == np.arange(node.max() + 1))
+
+
+def test_probabilities_of_all_symbols_add_up_to_one():
+    count = 127  # all trees are full
+    w = language_model._unpacked(language_model._first_weights(count), count)
+    near = np.tile([3, 70, 126, count], (count, 1))
+    assert np.exp(language_model.log_probabilities(w, near, np.arange(count))).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_every_word_is_a_training_target(documents, rows):
     texts, seen = documents.select("text"), 0
     for turn in range(2):
