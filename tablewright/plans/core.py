@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.jsontext import json_members
 from tablewright.operators.changes import delete_where, merge_upsert, update_where
+from tablewright.operators.spread import tasks_for
 from tablewright.plans.sql import sql_params
 from tablewright.session import unique_name
 from tablewright.sources.scan import read_table, scan_table, table_path
@@ -133,6 +134,8 @@ def join_semi_anti(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag every order by whether any line refers to it (semi and anti join)."""
     orders = read_table(spark, base_dir, "orders").select("o_orderkey")
     lines = read_table(spark, base_dir, "lineitem").select(F.col("l_orderkey").alias("o_orderkey"))
+    tasks = tasks_for(lines)
+    orders, lines = orders.repartition(tasks, "o_orderkey"), lines.repartition(tasks, "o_orderkey")
     with_lines = orders.join(lines, "o_orderkey", "left_semi").withColumn("has_lines", F.lit(True))
     without = orders.join(lines, "o_orderkey", "left_anti").withColumn("has_lines", F.lit(False))
     return with_lines.unionByName(without)
