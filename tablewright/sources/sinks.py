@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from tablewright.session import unique_name
+from tablewright.sources.day_table import row_hash
 
 
 def create_table_as(
@@ -130,22 +131,33 @@ def read_export(
     return reader.load(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def row_differences(reference: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
+    """Per distinct row, how many more of it each of the ``others`` has: ``__n0``, ``__n1``, ...
+
+    Rows are told apart by two 64-bit hashes of all their columns, so no
+    texts are shuffled.
+    """
+    names = list(others)
+
+    def hashed(df: DataFrame, counts: list[int]) -> DataFrame:
+        df = df.select(*reference.columns)
+        tags = [F.lit(n).alias(f"__d{i}") for i, n in enumerate(counts)]
+        return df.select(row_hash(df, 1).alias("__h1"), row_hash(df, 2).alias("__h2"), *tags)
+
+    tagged = hashed(reference, [-1] * len(names))
+    for i, name in enumerate(names):
+        tagged = tagged.unionByName(hashed(others[name], [int(j == i) for j in range(len(names))]))
+    return tagged.groupBy("__h1", "__h2").agg(*[F.sum(f"__d{i}").alias(f"__n{i}") for i in range(len(names))])
+
+
 def differing(reference: DataFrame, others: Mapping[str, DataFrame]) -> list[str]:
     """Names of the ``others`` that differ from ``reference`` as multisets.
 
-    One aggregation for all of them: per distinct row, each other table
-    counts +1 for its own rows and -1 for the reference's rows; a table
-    equals the reference when every row nets to zero.
+    One aggregation for all of them: a table equals the reference when every
+    row nets to zero.
     """
-    cols = reference.columns
     names = list(others)
-    ref = reference.select(*cols, *[F.lit(-1).alias(f"__d{i}") for i in range(len(names))])
-    tagged = ref
-    for i, name in enumerate(names):
-        tags = [F.lit(1 if j == i else 0).alias(f"__d{j}") for j in range(len(names))]
-        tagged = tagged.unionByName(others[name].select(*cols, *tags))
-    net = tagged.groupBy(*cols).agg(*[F.sum(f"__d{i}").alias(f"__n{i}") for i in range(len(names))])
-    flags = net.agg(
+    flags = row_differences(reference, others).agg(
         *[F.max(F.when(F.col(f"__n{i}") != 0, 1).otherwise(0)).alias(f"__bad{i}") for i in range(len(names))]
     ).first()
     return [name for i, name in enumerate(names) if flags is not None and flags[f"__bad{i}"]]

@@ -98,3 +98,15 @@ def test_load_files_json_rejects(spark):
     assert got == sorted([(2, None, '{"id":2,"v":"bad"}'), (None, None, '{"id":3')], key=repr)
     assert good.count() + bad.count() == 3
     assert bad.select("id").count() == 2
+
+
+def test_compared_rows_are_shuffled_as_hashes(spark):
+    schema = "text string, tags array<string>"
+    rows = spark.createDataFrame([("a", ["x"]), ("a", ["x"]), ("", []), (None, None)], schema)
+    others = {
+        "same": spark.createDataFrame([(None, None), ("", []), ("a", ["x"]), ("a", ["x"])], schema),
+        "fewer": spark.createDataFrame([("a", ["x"]), ("", []), (None, None)], schema),
+        "nulls": spark.createDataFrame([("a", ["x"]), ("a", ["x"]), (None, []), (None, None)], schema),
+    }
+    assert sinks.row_differences(rows, others).columns == ["__h1", "__h2", "__n0", "__n1", "__n2"]
+    assert sinks.differing(rows, others) == ["fewer", "nulls"]
