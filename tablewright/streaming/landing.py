@@ -17,13 +17,16 @@ from tablewright.session import checkpointed
 from tablewright.streaming.common import run_stream
 
 
-def landed_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 50) -> DataFrame:
-    """New files under ``landing_root`` as (file_name, content), each file once."""
+def landed_file_stream(spark: SparkSession, landing_root: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """New files under ``landing_root`` as (file_name, content), each file once.
+
+    A batch is bounded by bytes, so many small files don't make many batches.
+    """
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .option("maxBytesPerTrigger", str(max_bytes_per_trigger))
         .load(landing_root)
     )
     prefix = strip_scheme(landing_root) + "/"

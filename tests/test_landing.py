@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import landing as land
 from tablewright.sources import landing as src
+from tablewright.streaming.landing import start_landing_ingest
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 HEADER = "payment_id,account_id,amount,currency,method,status,created_at"
@@ -230,3 +231,14 @@ def test_only_the_objects_own_keys_count(spark):
     df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     got = {r.raw: None if r.rejected else (r.payment_id, r.amount) for r in src.parse_landed_lines(df).collect()}
     assert got == lines
+
+
+def test_many_small_files_land_in_one_batch(spark, tmp_path):
+    # Made-up payment records.
+    (tmp_path / "files").mkdir()
+    for i in range(60):
+        (tmp_path / "files" / f"{i}.csv").write_text(f"{i},1,2.50,EUR,card,settled,2026-01-01T00:00:00Z\n")
+    tables = src.LandingTables(f"{tmp_path}/tables")
+    start_landing_ingest(spark, f"{tmp_path}/files", tables, f"{tmp_path}/checkpoint")
+    assert src.load_log(spark, tables).select("batch").distinct().count() == 1
+    assert src.read_raw_payments(spark, tables).count() == 60
