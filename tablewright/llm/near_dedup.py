@@ -11,8 +11,9 @@ when their sets have a Jaccard similarity of at least the threshold.  The steps:
    Odd sketches discard the pairs that are clearly too different, and the full shingle
    sets decide the rest.  Connected components of these links join most of each large
    group of copies at the cost of one comparison per member.
-4. In each bucket the members outside the component of its smallest member are compared
-   with that member in the same way.
+4. In each bucket the members outside its largest component are each compared with one
+   member of that component.  Partners are drawn by hash, another in each bucket, so a
+   document that resembles a fair part of a large group meets a similar one.
 5. Buckets that still hold several components have their members compared across
    components, again by sketch first.  So every pair of a bucket is either in one
    component already or decided on the full sets.
@@ -47,6 +48,8 @@ from tablewright.sources.scan import read_table
 SAMPLES = 2048
 BANDS, BAND_SAMPLES = 32, 4
 SKETCH_BITS = 4096
+# Rows sketched at once: short texts come by the thousand, and each needs some 150 KB meanwhile.
+SKETCH_ROWS = 128
 # Four standard deviations of the similarity that two sketches show when it is near 0.75.
 SLACK = 0.054
 WORDS = [f"s{i}" for i in range(SKETCH_BITS // 64)]
@@ -74,6 +77,13 @@ def min_hashes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
     """Fold each row of samples into the parities of ``SKETCH_BITS`` counters."""
+    out = np.empty((len(samples), len(WORDS)), np.int64)
+    for at in range(0, len(samples), SKETCH_ROWS):
+        out[at : at + SKETCH_ROWS] = _parities(samples[at : at + SKETCH_ROWS])
+    return out
+
+
+def _parities(samples: np.ndarray) -> np.ndarray:
     numbered = samples.astype(np.uint64) + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))
     bit = (mix(numbered) % np.uint64(SKETCH_BITS)).astype(np.int64)
     cells = bit + SKETCH_BITS * np.arange(len(samples))[:, None]
@@ -177,6 +187,31 @@ def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(found.select("key", "node", F.coalesce("component", "node").alias("component")), "placed-members")
 
 
+def _largest_components(placed: DataFrame) -> DataFrame:
+    """The buckets that hold several components: ``key`` and ``main``, the size ``n`` and name of the largest."""
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+    parts = parts.agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main"))
+    return parts.where("parts > 1").drop("parts")
+
+
+def _partners(placed: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of a member outside its bucket's largest component and one inside it.
+
+    Both sides are dealt to as many slots as the component has members, and those of a slot
+    meet its smallest insider: at most one pair for each outsider, whatever the bucket's size.
+    """
+    dealt = placed.join(_largest_components(placed), "key").select(
+        "key",
+        "node",
+        F.pmod(F.xxhash64("key", "node"), F.col("main.n")).alias("slot"),
+        (F.col("component") == F.col("main.component")).alias("inside"),
+    )
+    dealt = stored(dealt, "dealt-members")
+    inside = dealt.where("inside").groupBy("key", "slot").agg(F.min("node").alias("b"))
+    outside = dealt.where("NOT inside").select("key", "slot", F.col("node").alias("a"))
+    return outside.join(inside, ["key", "slot"]).select("a", "b").distinct()
+
+
 def link_near_duplicates(
     docs: DataFrame, percent: int = 75, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -224,26 +259,22 @@ def _linked(docs: DataFrame, percent: int, shingle: int, id_col: str, text_col:
         near = stored(near.select("a", "b"), f"{label}-pairs")
         return stored(_confirmed(near, full, percent, shingle), f"{label}-links")
 
-    full = stored(maybe_in(texts, wanted, "node").join(wanted, "node", "left_semi"), "member-texts")
-    if full.count() > wanted.count():
+    # The few other texts that the bitmap lets through meet no pair.  Joining with the wanted
+    # ids here would make Spark do that first, and shuffle the texts of all documents for it.
+    full = stored(maybe_in(texts, wanted, "node"), "member-texts")
+    if full.count() > full.select("node").distinct().count():
         # Some rows share both id and text.
         full = stored(full.dropDuplicates(["node"]), "member-texts")
     # One comparison a document joins most of each large group.
     hubs = members.groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b")).where("a != b")
     links = links_of(hubs, "hub")
     placed = _placed(members, connected_components(links, "a", "b"))
-    # Documents still apart from the smallest member of a bucket are compared with that one.
-    smallest_member = F.min(F.struct("node", "component")).alias("hub")
-    mixed = placed.groupBy("key").agg(smallest_member, F.min("component").alias("c"), F.max("component").alias("d"))
-    apart = placed.join(mixed.where("c < d"), "key").where("component != hub.component")
-    stars = apart.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
-    links = links.unionByName(links_of(stars, "star"))
+    # One comparison a bucket joins most of the others to the bulk of their group.
+    links = links.unionByName(links_of(_partners(placed), "partner"))
     groups = connected_components(links, "a", "b")
     placed = _placed(members, groups)
     # Only members outside a bucket's largest component are compared with all the others.
-    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
-    parts = parts.agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main"))
-    open_ = placed.join(parts.where("parts > 1"), "key").select(
+    open_ = placed.join(_largest_components(placed), "key").select(
         "key", "node", "component", (F.col("component") != F.col("main.component")).alias("outside")
     )
     keys_of = open_.groupBy("node").agg(F.collect_list("key").alias("keys"))

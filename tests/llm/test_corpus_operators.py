@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -120,6 +121,25 @@ def test_near_duplicates_in_a_chain_of_edits(spark):
     assert {r[0]: tuple(r[1:]) for r in near_dedup.link_near_duplicates(docs).collect()} == want
 
 
+def test_outsiders_of_a_large_bucket_meet_one_insider_each(spark):
+    members = spark.range(500).crossJoin(spark.range(8).toDF("key"))
+    placed = members.select("key", F.col("id").alias("node"), F.greatest(F.lit(0), F.col("id") - 299).alias("component"))
+    pairs = near_dedup._partners(placed).collect()
+    assert all(r.a >= 300 > r.b for r in pairs)
+    assert max(Counter(r.a for r in pairs).values()) <= 8
+    assert len({r.a for r in pairs}) > 190 and len({r.b for r in pairs}) > 100
+
+
+def test_sketches_of_many_short_texts_take_little_memory():
+    samples = np.random.default_rng(4).integers(0, 2**32, (1500, near_dedup.SAMPLES), np.uint32)
+    tracemalloc.start()
+    sketches = near_dedup.odd_sketches(samples)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+    assert (sketches[[0, 700, 1499]] == near_dedup.odd_sketches(samples[[0, 700, 1499]])).all()
+
+
 def test_bitmap_filter_loses_no_match(spark):
     rows = spark.range(100_000).toDF("key")
     found = spark.range(0, 200_000, 200).toDF("key")
