@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.clean import currency_code
 from tablewright.functions.sqltext import sql_fingerprint
 from tablewright.functions.time import seconds_between, utc_date, utc_midnight
+from tablewright.operators.spread import tasks_for
 from tablewright.plans.payments import current_states, flatten_payment_metadata
 from tablewright.plans.statements import statements_once
 from tablewright.session import checkpointed, new_scratch_dir
@@ -34,6 +35,15 @@ def _categorical(cols: list[str]) -> list:
     return stages
 
 
+def _dealt(features: DataFrame, key: str, table: DataFrame) -> DataFrame:
+    """Features stored in even shares, as many as the rows of ``table`` need.
+
+    Training keeps the share of a task in memory and reads it again for every tree.  A join
+    leaves all rows of a busy account or warehouse in one share.
+    """
+    return checkpointed(features.repartition(tasks_for(table), key))
+
+
 # ------------------------------------------------------------ dispute risk
 
 DISPUTE_CUTOFF = "2026-04-15"
@@ -115,8 +125,8 @@ def score_disputes(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def dispute_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on outcomes before the cutoff, store the model, score later payments."""
-    features = dispute_features(read_table(spark, base_dir, "payments"), read_table(spark, base_dir, "accounts"))
-    features = checkpointed(features)
+    payments = read_table(spark, base_dir, "payments")
+    features = _dealt(dispute_features(payments, read_table(spark, base_dir, "accounts")), "payment_id", payments)
     model = train_dispute_model(features)
     path = new_scratch_dir(spark, "dispute_model")
     model.write().save(path)
@@ -185,9 +195,8 @@ def runtime_pipeline() -> Pipeline:
 def statement_runtime_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict run time from submission-time facts; trained before the cutoff."""
     features = runtime_features(statements_once(spark, base_dir), read_table(spark, base_dir, "warehouses"))
-    features = checkpointed(
-        features.withColumn("label", F.log10(F.greatest("actual_seconds", F.lit(1e-6))))
-    )
+    features = features.withColumn("label", F.log10(F.greatest("actual_seconds", F.lit(1e-6))))
+    features = _dealt(features, "statement_id", read_table(spark, base_dir, "statements"))
     cutoff = utc_midnight(RUNTIME_CUTOFF)
     # A statement that took no measurable time has no log run time to learn from.
     train = features.where((F.col("submitted_at") < cutoff) & (F.col("actual_seconds") > 0))

@@ -8,7 +8,9 @@ import statistics
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from tablewright.operators import spread
 from tablewright.plans import models
+from tablewright.session import new_scratch_dir
 
 
 def test_dispute_model_auc_on_later_payments(spark, sf001):
@@ -46,3 +48,13 @@ def test_forecast_repeats_a_weekly_cycle(spark):
     got = {r.forecast_date: r.predicted_settled for r in models.forecast_settled(history).collect()}
     for day, value in got.items():
         assert value == (10.0 if day.weekday() == 0 else 2.0)
+
+
+def test_features_are_dealt_in_even_shares(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 250)
+    path = new_scratch_dir(spark, "rows")
+    spark.range(10_000).write.parquet(path)
+    table = spark.read.parquet(path)
+    shares = models._dealt(table.coalesce(1), "id", table).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == 10_000
+    assert len(shares) >= 40 and max(r["count"] for r in shares) < 500
