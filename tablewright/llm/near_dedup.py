@@ -14,9 +14,14 @@ when their sets have a Jaccard similarity of at least the threshold.  The steps:
 4. In each bucket the members outside its largest component are each compared with one
    member of that component.  Partners are drawn by hash, another in each bucket, so a
    document that resembles a fair part of a large group meets a similar one.
-5. Buckets that still hold several components have their members compared across
-   components, again by sketch first.  So every pair of a bucket is either in one
-   component already or decided on the full sets.
+5. Small buckets that still hold several components have their members compared across
+   components, again by sketch first.
+6. In larger ones, each member is compared with a typical one, the reference.  If a set isn't
+   linked with the reference, a set that it is linked with differs from the reference in much
+   the same shingles.  So only members that share enough of their differences are compared,
+   not all with all.
+
+So every pair of a bucket is either in one component already or decided on the full sets.
 
 A pair at the threshold shares no bucket with a probability of 5e-6; more similar pairs
 are missed less often.
@@ -52,6 +57,8 @@ SKETCH_BITS = 4096
 SKETCH_ROWS = 128
 # Four standard deviations of the similarity that two sketches show when it is near 0.75.
 SLACK = 0.054
+# Buckets of more members than this are compared through a reference.
+PAIRWISE = 32
 WORDS = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 
 _RNG = np.random.default_rng(20)
@@ -181,6 +188,85 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle: int) -
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _differences(near: DataFrame, texts: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """Compare each ``node`` with its ``reference``: are they ``linked``, and which shingles has only one of them?
+
+    Sets a and b are linked if at most k (|a| + |b|) shingles are in only one of them, for
+    k = (100 - percent) / (100 + percent).  Of x and y differences from one reference they share
+    (x + y - k (|a| + |b|)) / 2 at least then: half of what ``excess``, x - k |a|, adds up to for both.
+    ``least`` is the number that a node shares with any set linked with it but not with the reference,
+    ``any_set`` the number that it shares with any set linked with it.
+    """
+    k = (100 - percent) / (100 + percent)
+
+    def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
+        for block in blocks(column, lower=True):
+            yield from shingle_sets(block, shingle)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for x, r in zip(sets_of(batch["text"]), sets_of(batch["text_r"])):
+                own = np.setdiff1d(x, r, assume_unique=True)
+                apart = np.concatenate([own, np.setdiff1d(r, x, assume_unique=True)])
+                shared, total = len(x) - len(own), len(apart)
+                linked = 100 * shared >= percent * (shared + total)
+                # A set linked with x has at most 100 / percent times its size, and is nearly as far from r.
+                any_set = max(1, math.ceil(total - k * len(x) * (1 + 100 / percent) - 1e-6))
+                least = max(any_set, math.floor((total + k * (len(r) - len(x))) / 2) + 1)
+                rows.append((linked, any_set, least, total - k * len(x), apart.view(np.int64)))
+            types = pa.bool_(), pa.int32(), pa.int32(), pa.float64(), pa.list_(pa.int64())
+            found = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)]
+            names = ["reference", "node", "component"]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[name] for name in names), *found],
+                [*names, "linked", "any_set", "least", "excess", "differences"],
+            )
+
+    both = near.join(texts.toDF("reference", "text_r"), "reference").join(texts.toDF("node", "text"), "node")
+    return both.select("reference", "node", "component", "text", "text_r").mapInArrow(
+        compare,
+        "reference bigint, node bigint, component bigint, linked boolean, any_set int, least int, "
+        "excess double, differences array<bigint>",
+    )
+
+
+def _pairs_by_reference(open_: DataFrame, texts: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """Pairs ``a, b`` across components that may be linked, from the members ``open_`` of large buckets."""
+    # The most typical member is in the largest buckets.
+    weights = open_.groupBy("node").agg(F.sum("members").alias("weight"))
+    inside = open_.where("NOT outside").join(weights, "node")
+    typical = inside.groupBy("component").agg(F.max(F.struct("weight", "node")).alias("top"))
+    typical = typical.select(F.col("component").alias("main"), F.col("top.node").alias("reference"))
+    near = open_.join(typical, "main").select("reference", "node", "component").distinct()
+    compared = stored(_differences(stored(near, "reference-members"), texts, percent, shingle), "differences")
+
+    # The first difference that two linked sets share is early in any order.  With rare ones first, few
+    # others share it.  One node in eight shows which are frequent; that only sets the order.
+    some = compared.where(F.pmod(F.xxhash64("node"), F.lit(8)) == 0)
+    often = some.select("reference", F.explode("differences").alias("shingle")).groupBy("reference", "shingle")
+    often = often.agg(F.count("*").alias("n")).where("n > 1").groupBy("reference")
+    often = often.agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("often"))
+    ordered = compared.join(often.select("reference", F.col("often.shingle").alias("often")), "reference", "left")
+    ordered = ordered.withColumn("often", F.coalesce("often", F.array().cast("array<bigint>"))).withColumn(
+        "ordered", F.concat(F.array_except("differences", "often"), F.array_intersect("often", "differences"))
+    )
+    early = F.size("differences") + 1 - F.when(F.col("linked"), F.col("least")).otherwise(F.col("any_set"))
+    ranked = ordered.select(
+        *("reference", "node", "component", "linked", "least", "excess", F.size("differences").alias("total")),
+        F.posexplode(F.slice("ordered", F.lit(1), F.greatest(F.lit(0), early))).alias("place", "shingle"),
+    )
+    ranked = stored(ranked.withColumn("later", F.col("total") - F.col("place")), "ranked-differences")
+    # Two sets share no more differences than follow the first shared one, itself included.
+    a, b = ranked.where("NOT linked").alias("a"), ranked.where("later >= least").alias("b")
+    same = (F.col("a.reference") == F.col("b.reference")) & (F.col("a.shingle") == F.col("b.shingle"))
+    possible = 2 * F.least("a.later", "b.later") >= F.col("a.excess") + F.col("b.excess") - 1e-6
+    met = a.join(b, same & (F.col("a.component") != F.col("b.component")) & possible)
+    met = met.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+    direct = compared.where("linked AND node != reference").select(F.col("node").alias("a"), F.col("reference").alias("b"))
+    return met.unionByName(direct).distinct()
+
+
 def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The bucket members ``key, node`` with their ``component``, themselves if they have no link."""
     found = members.join(groups, "node", "left")
@@ -188,9 +274,10 @@ def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _largest_components(placed: DataFrame) -> DataFrame:
-    """The buckets that hold several components: ``key`` and ``main``, the size ``n`` and name of the largest."""
+    """The buckets that hold several components: ``key``, the number of ``members``, and ``main``,
+    the size ``n`` and name of the largest component."""
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
-    parts = parts.agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main"))
+    parts = parts.agg(F.count("*").alias("parts"), F.sum("n").alias("members"), F.max(F.struct("n", "component")).alias("main"))
     return parts.where("parts > 1").drop("parts")
 
 
@@ -275,8 +362,16 @@ def _linked(docs: DataFrame, percent: int, shingle: int, id_col: str, text_col:
     placed = _placed(members, groups)
     # Only members outside a bucket's largest component are compared with all the others.
     open_ = placed.join(_largest_components(placed), "key").select(
-        "key", "node", "component", (F.col("component") != F.col("main.component")).alias("outside")
+        "key",
+        "node",
+        "component",
+        "members",
+        F.col("main.component").alias("main"),
+        (F.col("component") != F.col("main.component")).alias("outside"),
     )
+    open_ = stored(open_, "open-buckets")
+    large = open_.where(F.col("members") > PAIRWISE)
+    open_ = open_.where(F.col("members") <= PAIRWISE).drop("members", "main")
     keys_of = open_.groupBy("node").agg(F.collect_list("key").alias("keys"))
     open_ = stored(open_.join(keys_of, "node").join(sketches, "node"), "open-members")
     left = open_.where("outside").drop("outside").toDF("a", "key", "component_a", "keys_a", "sketch_a")
@@ -290,6 +385,8 @@ def _linked(docs: DataFrame, percent: int, shingle: int, id_col: str, text_col:
     )
     across = stored(across.select("a", "b"), "cross-pairs")
     more = stored(_confirmed(across, full, percent, shingle), "cross-links")
+    if not large.isEmpty():
+        more = more.unionByName(links_of(_pairs_by_reference(large, full, percent, shingle), "reference"))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b")
 

@@ -121,6 +121,32 @@ def test_near_duplicates_in_a_chain_of_edits(spark):
     assert {r[0]: tuple(r[1:]) for r in near_dedup.link_near_duplicates(docs).collect()} == want
 
 
+def test_a_large_group_is_not_compared_all_with_all(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+
+    def edited(words, places):
+        return [f"x{rng.random()}" if i in places else w for i, w in enumerate(words)]
+
+    # Made-up edits: one word leaves a text close to the base, five take it just out of reach.
+    texts = [base] + [edited(base, [rng.randrange(150)]) for _ in range(150)]
+    far = [edited(base, [start + 30 * i for i in range(5)]) for start in rng.choices(range(5, 25), k=100)]
+    texts += far + [edited(words, [149]) for words in far[:10]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    compared, confirmed = [], near_dedup._confirmed
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    found = {r[0]: tuple(r[1:]) for r in near_dedup.link_near_duplicates(docs).collect()}
+    assert found == _near_groups(docs.collect())
+    assert len({group for _, group, _ in found.values()}) == 101
+    # The first two comparisons are one for each member or bucket.
+    assert sum(compared[2:]) < 2_000
+
+
 def test_outsiders_of_a_large_bucket_meet_one_insider_each(spark):
     members = spark.range(500).crossJoin(spark.range(8).toDF("key"))
     placed = members.select("key", F.col("id").alias("node"), F.greatest(F.lit(0), F.col("id") - 299).alias("component"))
