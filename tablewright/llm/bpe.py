@@ -2,8 +2,9 @@
 
 The vocabulary file is one of the ``tokenizers`` library, with white space dropped
 and words lower-cased.  No token then spans white space, so the ids of a text are
-those of its words in turn.  Every distinct word is encoded once per Python worker
-and looked up by its hash afterwards; merges run for many words at a time in numpy.
+those of its words in turn.  A distinct word is encoded once and looked up by its hash
+afterwards; merges run for many words at a time in numpy.  The words are forgotten when a
+task ends, because Spark keeps its Python workers for the tasks of later jobs.
 Words with unusual characters are left to the library itself.
 """
 
@@ -90,17 +91,17 @@ class WordEncoder:
         self.final = np.array([vocab[letters[b] + suffix] for b in range(256)], np.int64)
         self._forget()
 
+    def release(self) -> None:
+        """Forget all words and give the memory back; the next text is encoded as before."""
+        self._forget()
+        pa.default_memory_pool().release_unused()
+
     def _forget(self) -> None:
         # Words by hash, in order, with their ids at words.begin in self.ids.
         self.hashes = np.zeros(0, np.uint64)
         self.begin = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
-        # Pieces of words by number; their ids likewise in self.piece_ids.
-        self.pieces: dict[str, int] = {}
-        self.piece_begin = np.zeros(0, np.int64)
-        self.piece_length = np.zeros(0, np.int64)
-        self.piece_ids = np.zeros(0, np.uint32)
 
     def encode(self, column: pa.Array):
         """Yield, block by block, the rows, all token ids and where each row's begin."""
@@ -152,21 +153,21 @@ class WordEncoder:
     def _encode_plain(self, lines: str, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of ``count`` words, one per line, and where each word's begin."""
         pieces = _PIECES.findall(lines.lower())
-        fresh = [p for p in dict.fromkeys(pieces) if p not in self.pieces and p != "\n"]
-        self._encode_pieces(fresh)
-        numbers = np.array([self.pieces.get(p, -1) for p in pieces], np.int64)
+        known, begin, length, ids = self._encode_pieces([p for p in dict.fromkeys(pieces) if p != "\n"])
+        numbers = np.array([known.get(p, -1) for p in pieces], np.int64)
         line_ends = np.flatnonzero(numbers < 0)
-        length = np.where(numbers < 0, 0, self.piece_length[numbers])
-        ids, ends = _gather(self.piece_ids, self.piece_begin[numbers], length)
+        ids, ends = _gather(ids, begin[numbers], np.where(numbers < 0, 0, length[numbers]))
         return ids, np.concatenate([[0], ends[line_ends], [len(ids)]])
 
-    def _encode_pieces(self, pieces: list[str]) -> None:
+    def _encode_pieces(self, pieces: list[str]) -> tuple[dict[str, int], np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each piece, where the ids of each number begin, how many they are, and all ids."""
         by_length: dict[int, list[str]] = {}
         for piece in pieces:
             by_length.setdefault(len(piece.encode()), []).append(piece)
+        numbers: dict[str, int] = {}
+        begin, count, out, size = [], [], [], 0
         for length, group in by_length.items():
-            number = len(self.pieces)
-            self.pieces.update(zip(group, range(number, number + len(group))))
+            numbers.update(zip(group, range(len(numbers), len(numbers) + len(group))))
             if length > _LONGEST:
                 encoded = self._by_library(group)
                 lengths = np.array([len(e) for e in encoded], np.int64)
@@ -176,9 +177,11 @@ class WordEncoder:
                 tokens = self.inner[symbols]
                 tokens[:, -1] = self.final[symbols[:, -1]]
                 begins, lengths, ids = self._merge(tokens)
-            self.piece_begin = np.concatenate([self.piece_begin, begins + len(self.piece_ids)])
-            self.piece_length = np.concatenate([self.piece_length, lengths])
-            self.piece_ids = np.concatenate([self.piece_ids, ids])
+            begin.append(begins + size)
+            count.append(lengths)
+            out.append(ids)
+            size += len(ids)
+        return numbers, np.concatenate(begin), np.concatenate(count), np.concatenate(out)
 
     def _merge(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Apply to each row its lowest-ranked merge, leftmost first, until none is left."""

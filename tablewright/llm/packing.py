@@ -58,10 +58,13 @@ def token_pieces(
         from tablewright.llm.bpe import encoder
 
         words = encoder(tokenizer)
-        for batch in batches:
-            for rows, ids, first in words.encode(batch.column(1)):
-                doc_ids = batch.column(0)[rows.start : rows.stop]
-                yield _pieces(doc_ids, ids, first, length, end_id, with_ids)
+        try:
+            for batch in batches:
+                for rows, ids, first in words.encode(batch.column(1)):
+                    doc_ids = batch.column(0)[rows.start : rows.stop]
+                    yield _pieces(doc_ids, ids, first, length, end_id, with_ids)
+        finally:
+            words.release()
 
     chosen = docs.select(
         F.col(f"`{id_col}`").cast("bigint"), F.col(f"`{text_col}`").cast("string")

@@ -13,12 +13,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewright.llm import (
-    exact_dedup, language_model, line_dedup, mixing, near_dedup, neighbours, packing, quality, secrets, warc,
+    bpe, exact_dedup, language_model, line_dedup, mixing, near_dedup, neighbours, packing, quality, secrets, warc,
 )
 from tablewright.llm.storage import maybe_in
 from tablewright.llm.vocabulary import word_counts
@@ -228,6 +229,22 @@ def test_packed_pieces_hold_the_tokens(documents, no_documents, rows):
     assert packing.packed_documents(no_documents, path).count() == 0
 
 
+def test_encoder_gives_its_memory_back():
+    words = bpe.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up words, each another.
+    texts = pa.array([" ".join(f"{i:x}q{j}" for j in range(1000)) for i in range(100)])
+    tracemalloc.start()
+    try:
+        before = sum(int(ids.sum()) for _, ids, _ in words.encode(texts))
+        held = tracemalloc.get_traced_memory()[0]
+        words.release()
+        left = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held > 3e6 and left < 3e5
+    assert sum(int(ids.sum()) for _, ids, _ in words.encode(texts)) == before
+
+
 def test_local_search_improves_on_best_fit():
     sizes = np.array([6, 5, 5, 4, 4, 3, 3])
     bins = packing.fill_sequences(sizes, 10)
