@@ -104,6 +104,28 @@ def test_compaction(spark, data_root):
     assert {r[0] for r in table.read(files=True).select("file_path").distinct().collect()} == files
 
 
+def test_merged_files_are_written_without_a_sort(spark, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    days = F.date_add(F.lit("2026-03-01").cast("date"), (F.col("id") % 5).cast("int"))
+    rows = spark.range(0, 500, 1, 4).select("id", days.alias("day"))
+    table = DayTable(spark, new_scratch_dir(spark, "unsorted-day-table"), "day")
+    before, used = spark.conf.get(setting), []
+    writer = type(rows.write)
+    write = writer.parquet
+
+    def parquet(self, path, *args, **options):
+        if "/data/run=" in path:
+            used.append(spark.conf.get(setting))
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(writer, "parquet", parquet)
+    table.replace_days(rows)
+    assert table.compact("id") == 5
+    assert used == [before, "1"] and spark.conf.get(setting) == before
+    assert sorted(spark_rows(table.read().select("id", "day"))) == sorted(spark_rows(rows))
+    assert {r.n_files for r in table.files().collect()} == {1}
+
+
 def test_checksums_tell_odd_values_apart(spark):
     fields = "day int, a string, b string, c array<string>"
     rows = [("", None, None), (None, "", None), (None, None, []), (None, None, [None]), (None, None, [""]), ("x", None, None),
